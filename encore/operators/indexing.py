@@ -94,10 +94,8 @@ def hash_order_index(keys: DataFrame, key: str, seed: int, idx_col: str = "pos")
     consecutive numbers over the whole key space.
     """
     h = seeded_md5(seed, F.col(key))
-    with_hash = keys.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_h", h)
-    return dense_index(with_hash, key, idx_col=idx_col,
-                       order_by=[F.col("_h"), F.col(key)],
-                       sort_value=hex_prefix_to_long(F.col("_h")), limit=None)
+    return dense_index(keys, key, idx_col=idx_col, order_by=[h, F.col(key)],
+                       sort_value=hex_prefix_to_long(h), limit=None)
 
 
 def running_total(df: DataFrame, order_col: str, value_col: str,
