@@ -7,6 +7,7 @@ the library never invents a machine-local folder on its own.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,6 +51,12 @@ def shared_dir(spark: SparkSession) -> str:
     if ctx_dir:
         # SparkContext adds a random sub-folder; its parent is the shared folder.
         return ctx_dir.rstrip("/").rsplit("/", 1)[0]
+    if spark.sparkContext.master.startswith("local"):
+        # A local master runs on one machine, so a fresh folder there is
+        # shared by every task; it becomes the session's checkpoint folder.
+        root = tempfile.mkdtemp(prefix="encore-")
+        spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
+        return root
     raise RuntimeError(
         "No shared checkpoint folder: set spark.checkpoint.dir (or call "
         "SparkContext.setCheckpointDir) to a folder every executor can reach.")

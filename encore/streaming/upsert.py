@@ -1,0 +1,66 @@
+"""Keyed upsert into a Parquet table, for streaming aggregates in update mode.
+
+A streaming aggregation in update mode emits, per micro-batch, the keys whose
+values changed, with their new absolute values (Spark's state store holds the
+running totals). Writing those rows over the old ones is therefore
+idempotent: replaying a batch after a failure writes the same values again.
+
+The table is partitioned into hash buckets of the key. A batch rewrites only
+the buckets it touches, by dynamic partition overwrite, so the cost of a batch
+grows with the buckets it touches, not with the table. The merged rows are
+staged in a per-batch folder first, because Spark cannot overwrite a path
+that the same job reads.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "_bucket"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p)
+
+
+def _delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this module created in the same batch."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(p, True)
+
+
+def bucket_of(keys: list[str], n_buckets: int):
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("int")
+
+
+def read_keyed(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current rows of a keyed table (without the bucket column)."""
+    return spark.read.parquet(table_dir).drop(BUCKET)
+
+
+def upsert(updates: DataFrame, table_dir: str, keys: list[str], batch_id: int,
+           n_buckets: int = 64) -> None:
+    """Replace the rows of ``updates``' keys in ``table_dir`` and insert new keys."""
+    spark = updates.sparkSession
+    rows = updates.withColumn(BUCKET, bucket_of(keys, n_buckets))
+    if _exists(spark, table_dir):
+        touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        current = spark.read.parquet(table_dir).where(F.col(BUCKET).isin(touched))
+        merged = (current.join(rows.select(*keys), keys, "left_anti")
+                  .unionByName(rows.select(*current.columns)))
+    else:
+        merged = rows
+    staging = f"{table_dir}.staging/batch={batch_id}"
+    merged.write.mode("overwrite").parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(table_dir))
+    _delete_own(spark, staging)
