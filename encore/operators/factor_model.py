@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,6 +58,12 @@ class FactorModel:
         (cold start) drop out here."""
         return df.join(self.users.table, self.user_col).join(self.items.table, self.item_col)
 
+    def score_indexed(self, indexed: DataFrame, prediction_col: str = "prediction") -> DataFrame:
+        """Score rows that already carry this model's index columns (from
+        ``with_indexes``); lets many models share one join to the id maps."""
+        scored = self.als.copy().setPredictionCol("_pred").transform(indexed)
+        return scored.withColumn(prediction_col, F.col("_pred").cast("double")).drop("_pred")
+
     def score(self, pairs: DataFrame, prediction_col: str = "prediction") -> DataFrame:
         """Add the factor dot product as ``prediction_col`` (double); rows the
         model cannot score are dropped."""
@@ -168,14 +175,18 @@ def fit_factor_model(train: DataFrame, rank: int = 10, max_iter: int = 5,
     ``indexes`` lets several fits on the same training set share one pair
     of id maps (as a grid search does).
     """
-    users, items = indexes or index_model_ids(train, user_col, item_col)
-    data = (train.join(users.table, user_col).join(items.table, item_col)
+    rows = train.select(user_col, item_col, rating_col).persist(StorageLevel.MEMORY_AND_DISK)
+    users, items = indexes or index_model_ids(rows, user_col, item_col)
+    data = (rows.join(users.table, user_col).join(items.table, item_col)
             .select(_UIDX, _IIDX, F.col(rating_col).cast("float").alias("_r")))
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, alpha=alpha,
               implicitPrefs=True, coldStartStrategy="drop", seed=seed,
               userCol=_UIDX, itemCol=_IIDX, ratingCol="_r",
               numUserBlocks=num_blocks, numItemBlocks=num_blocks)
-    model = als.fit(data)
+    try:
+        model = als.fit(data)
+    finally:
+        rows.unpersist()
     params = {"rank": rank, "max_iter": max_iter, "reg_param": reg_param, "alpha": alpha,
               "seed": seed}
     return FactorModel(model, users, items, params, user_col, item_col)

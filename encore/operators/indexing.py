@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from encore.functions.hashing import hex_prefix_to_long, seeded_md5
 
 INT32_MAX = 2147483647
-# Rows per range aimed for when cutting an ordering into ranges.
+# Rows per range aimed for when cutting an ordering into ranges, and the
+# most ranges (also the resolution of the quantile probes).
 TARGET_ROWS_PER_RANGE = 1_000_000
-MAX_RANGES = 4096
+MAX_RANGES = 1024
 
 
 @dataclass
@@ -40,18 +41,24 @@ def _range_of(value: Column, bounds: list) -> Column:
     return F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= value))
 
 
-def _bounds(df: DataFrame, col: str, n_rows: int) -> list:
-    n_ranges = min(MAX_RANGES, max(1, -(-n_rows // TARGET_ROWS_PER_RANGE)))
-    if n_ranges <= 1:
-        return []
-    probs = [i / n_ranges for i in range(1, n_ranges)]
-    return sorted(set(v for v in df.approxQuantile(col, probs, 0.001) if v is not None))
-
+def _cut(df: DataFrame, sort_value: str) -> tuple[DataFrame, int, int]:
+    """Add ``_range`` to ``df``; returns (df, row count, number of ranges).
 
-def _cut(df: DataFrame, sort_value: str) -> tuple[DataFrame, list]:
-    n_rows = df.count()
-    bounds = _bounds(df, sort_value, n_rows)
-    return df.withColumn("_range", _range_of(F.col(sort_value), bounds)), bounds
+    One pass computes the row count and ``MAX_RANGES - 1`` approximate
+    quantiles of ``sort_value``; the number of ranges then follows from the
+    row count and the boundaries are picked from the quantiles.
+    """
+    probs = [i / MAX_RANGES for i in range(1, MAX_RANGES)]
+    row = df.agg(F.count(F.lit(1)).alias("n"),
+                 F.percentile_approx(sort_value, probs, 10 * MAX_RANGES).alias("q")).collect()[0]
+    n_rows = row["n"]
+    n_ranges = min(MAX_RANGES, max(1, -(-n_rows // TARGET_ROWS_PER_RANGE)))
+    if n_ranges <= 1 or not row["q"]:
+        return df.withColumn("_range", F.lit(0)), n_rows, 1
+    step = MAX_RANGES / n_ranges
+    picks = {row["q"][min(len(row["q"]) - 1, int(round(j * step)) - 1)] for j in range(1, n_ranges)}
+    bounds = sorted(v for v in picks if v is not None)
+    return df.withColumn("_range", _range_of(F.col(sort_value), bounds)), n_rows, len(bounds) + 1
 
 
 def dense_index(keys: DataFrame, key: str, idx_col: str = "idx",
@@ -67,9 +74,11 @@ def dense_index(keys: DataFrame, key: str, idx_col: str = "idx",
     distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
     order_by = order_by or [F.col(key)]
     distinct = distinct.withColumn("_sort", sort_value if sort_value is not None else F.col(key))
-    ranged, _ = _cut(distinct, "_sort")
-    sizes = ranged.groupBy("_range").count().orderBy("_range").collect()
-    total = sum(r["count"] for r in sizes)
+    ranged, total, n_ranges = _cut(distinct, "_sort")
+    if n_ranges == 1:
+        sizes = [{"_range": 0, "count": total}]
+    else:
+        sizes = ranged.groupBy("_range").count().orderBy("_range").collect()
     if limit is not None and total > limit:
         raise ValueError(
             f"{what}: {total} distinct values exceed the limit of {limit} indexes; "
@@ -106,8 +115,11 @@ def running_total(df: DataFrame, order_col: str, value_col: str,
     Ranges are cut at approximate quantiles of ``order_col``; each range sums
     in parallel, and range offsets come from a one-row-per-range table.
     """
-    ranged, _ = _cut(df, order_col)
-    sums = ranged.groupBy("_range").agg(F.sum(value_col).alias("_s")).orderBy("_range").collect()
+    ranged, _, n_ranges = _cut(df, order_col)
+    if n_ranges == 1:
+        sums = [{"_range": 0, "_s": 0}]
+    else:
+        sums = ranged.groupBy("_range").agg(F.sum(value_col).alias("_s")).orderBy("_range").collect()
     offsets, running = [], 0
     for r in sums:
         offsets.append((r["_range"], running))

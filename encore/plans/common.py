@@ -6,6 +6,7 @@ executor loss and get the same rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,8 +48,13 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def splits(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Clean interactions with their 'train' / 'dev' / 'test' split."""
-    return split_per_user(clean(spark, data_dir), seed=seed)
+    """Clean interactions with their 'train' / 'dev' / 'test' split.
+
+    Persisted (memory, spilling to disk): model fitting, scoring, sampling
+    and evaluation all read it. Spark matches cached plans, so calling this
+    again for the same folder reuses the same cached rows.
+    """
+    return split_per_user(clean(spark, data_dir), seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def catalogue_ids(spark: SparkSession, data_dir: str) -> DataFrame:

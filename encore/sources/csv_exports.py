@@ -42,48 +42,48 @@ def kind_of(file_name: Column) -> Column:
     return F.substring_index(file_name, "/", 1)
 
 
-def _typed(fmt: ExportFormat, fields: Column) -> tuple[list[Column], Column]:
-    """Typed values of a line's fields and the reason it fails (null if none)."""
-    values = [unquote(F.try_element_at(fields, F.lit(i + 1))) for i in range(len(fmt.columns))]
+def _with_typed(staged: DataFrame, fmt: ExportFormat) -> DataFrame:
+    """Add typed values ``_t0``.. and ``_type_reason`` (null when the values
+    are fine). Each step is its own column, so the regex split runs once per
+    line and every generated expression stays small."""
+    n = len(fmt.columns)
+    df = staged
+    for i in range(n):
+        df = df.withColumn(f"_v{i}", unquote(F.try_element_at(F.col("_fields"), F.lit(i + 1))))
     if fmt is SCROBBLE_EXPORT:
-        typed = [parse_long(v) for v in values]
-        bad_number = None
-        for v, t in zip(values, typed):
-            cond = (F.trim(v) != "") & t.isNull()
-            bad_number = cond if bad_number is None else (bad_number | cond)
-        reason = (F.when(F.coalesce(bad_number, F.lit(False)), "bad_number")
-                  .when(typed[0].isNull(), "missing_user_id"))
-        return typed, reason
-    artist_id = parse_long(values[0])
-    reason = F.when(artist_id.isNull(), "bad_artist_id")
-    return [artist_id, values[1]], reason
+        for i in range(n):
+            df = df.withColumn(f"_t{i}", parse_long(F.col(f"_v{i}")))
+        bad = [(F.trim(F.col(f"_v{i}")) != "") & F.col(f"_t{i}").isNull() for i in range(n)]
+        any_bad = F.coalesce(bad[0] | bad[1] | bad[2], F.lit(False))
+        return df.withColumn("_type_reason", F.when(any_bad, "bad_number")
+                             .when(F.col("_t0").isNull(), "missing_user_id"))
+    df = df.withColumn("_t0", parse_long(F.col("_v0"))).withColumn("_t1", F.col("_v1"))
+    return df.withColumn("_type_reason", F.when(F.col("_t0").isNull(), "bad_artist_id"))
 
 
 def classify_lines(lines: DataFrame, fmt: ExportFormat) -> DataFrame:
     """Every line of ``fmt``'s files with an outcome: 'header', 'blank',
     'parsed' or 'quarantined', typed values and a quarantine reason."""
     mine = lines.where(kind_of(F.col("file_name")) == fmt.kind)
-    text = strip_line(F.col("line"), F.col("line_no") == 1)
-    staged = mine.withColumn("_text", text)
+    staged = (mine.withColumn("_text", strip_line(F.col("line"), F.col("line_no") == 1))
+              .withColumn("_well_formed", is_well_formed(F.col("_text")))
+              .withColumn("_fields", raw_fields(F.col("_text"))))
     headers = (staged.where(F.col("line_no") == 1)
                .select("file_name", (F.col("_text") == F.lit(fmt.header)).alias("_header_ok")))
-    fields = raw_fields(F.col("_text"))
-    typed, type_reason = _typed(fmt, fields)
+    typed = _with_typed(staged.join(headers, "file_name", "left"), fmt)
     reason = (F.when(~F.coalesce(F.col("_header_ok"), F.lit(False)), "bad_header")
-              .when(~is_well_formed(F.col("_text")), "bad_quoting")
-              .when(F.size(fields) != len(fmt.columns), "field_count")
-              .otherwise(type_reason))
+              .when(~F.col("_well_formed"), "bad_quoting")
+              .when(F.size(F.col("_fields")) != len(fmt.columns), "field_count")
+              .otherwise(F.col("_type_reason")))
     outcome = (F.when(F.col("line_no") == 1, "header")
                .when(F.col("_text") == "", "blank")
                .when(F.col("_reason").isNull(), "parsed")
                .otherwise("quarantined"))
-    classified = (staged.join(headers, "file_name", "left")
-                  .withColumn("_reason", reason)
-                  .withColumn("outcome", outcome))
+    classified = typed.withColumn("_reason", reason).withColumn("outcome", outcome)
     parsed = F.col("outcome") == "parsed"
     return classified.select(
         "file_name", "line_no", "line",
-        *[F.when(parsed, t).alias(c) for t, c in zip(typed, fmt.columns)],
+        *[F.when(parsed, F.col(f"_t{i}")).alias(c) for i, c in enumerate(fmt.columns)],
         "outcome", F.when(F.col("outcome") == "quarantined", F.col("_reason")).alias("reason"))
 
 

@@ -45,7 +45,7 @@ def read_keyed(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def upsert(updates: DataFrame, table_dir: str, keys: list[str], batch_id: int,
-           n_buckets: int = 64) -> None:
+           n_buckets: int = 32) -> None:
     """Replace the rows of ``updates``' keys in ``table_dir`` and insert new keys."""
     spark = updates.sparkSession
     rows = updates.withColumn(BUCKET, bucket_of(keys, n_buckets))
@@ -60,7 +60,7 @@ def upsert(updates: DataFrame, table_dir: str, keys: list[str], batch_id: int,
         merged = rows
     staging = f"{table_dir}.staging/batch={batch_id}"
     merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
+    (spark.read.parquet(staging).repartition(BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(table_dir))
     _delete_own(spark, staging)
