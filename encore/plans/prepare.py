@@ -242,3 +242,25 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY md5('42:' || artist_id), artist_id) AS I
 FROM (SELECT DISTINCT artist_id FROM clean)
 ORDER BY rank LIMIT 3
 """
+
+
+def clean_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Input rows counted by what cleaning does to them: null listener, null
+    artist, null count, non-positive count, repeat of a kept row, or kept."""
+    return ops.dropped_row_report(read_scrobbles(spark, data_dir))
+
+
+CLEAN_DROP_REPORT_SQL = """
+WITH r AS (SELECT user_id, artist_id, scrobbles, COUNT(*) AS copies FROM scrobble_counts GROUP BY ALL),
+c AS (SELECT *, CASE WHEN user_id IS NULL THEN 'null_user' WHEN artist_id IS NULL THEN 'null_artist'
+                     WHEN scrobbles IS NULL THEN 'null_scrobbles' WHEN scrobbles <= 0 THEN 'nonpositive_scrobbles'
+                     ELSE 'ok' END AS cause FROM r)
+SELECT SUM(copies) AS n_rows,
+  SUM(CASE WHEN cause = 'null_user' THEN copies ELSE 0 END) AS null_user,
+  SUM(CASE WHEN cause = 'null_artist' THEN copies ELSE 0 END) AS null_artist,
+  SUM(CASE WHEN cause = 'null_scrobbles' THEN copies ELSE 0 END) AS null_scrobbles,
+  SUM(CASE WHEN cause = 'nonpositive_scrobbles' THEN copies ELSE 0 END) AS nonpositive_scrobbles,
+  SUM(CASE WHEN cause = 'ok' THEN copies - 1 ELSE 0 END) AS repeats,
+  SUM(CASE WHEN cause = 'ok' THEN 1 ELSE 0 END) AS kept
+FROM c
+"""

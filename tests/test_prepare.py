@@ -16,6 +16,7 @@ CASES = [
     (P.dedup_artists, P.DEDUP_ARTISTS_SQL),
     (P.enrich_scrobbles, P.ENRICH_SCROBBLES_SQL),
     (P.clean_interactions, P.CLEAN_INTERACTIONS_SQL),
+    (P.clean_drop_report, P.CLEAN_DROP_REPORT_SQL),
     (P.pair_weight_sum, P.PAIR_WEIGHT_SUM_SQL),
     (P.conflicting_pairs, P.CONFLICTING_PAIRS_SQL),
     (P.uncatalogued_artists, P.UNCATALOGUED_ARTISTS_SQL),
