@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType
 
 from encore.functions.hashing import hex_prefix_to_long, seeded_md5
 
@@ -133,3 +134,66 @@ def running_total(df: DataFrame, order_col: str, value_col: str,
         out_col,
         F.element_at(offset_map, F.col("_range")) + F.coalesce(F.sum(value_col).over(w), F.lit(0)))
         .drop("_range"))
+
+
+# Groups with more rows than this are ranked in parallel ranges instead of
+# by one window task.
+HOT_GROUP_ROWS = 5_000_000
+
+
+def rank_within_groups(df: DataFrame, key: str, order_by: list[Column], sort_value: Column,
+                       rank_col: str = "_rn", size_col: str = "_n") -> DataFrame:
+    """Add the 1-based rank of each row within its ``key`` group, following
+    ``order_by``, and the group's size.
+
+    Ordinary groups use one window partition each. Groups larger than
+    ``HOT_GROUP_ROWS`` (found by one partially aggregated count; there can be
+    at most rows / HOT_GROUP_ROWS of them) are cut into ranges at their own
+    approximate quantiles of ``sort_value`` (numeric, never decreasing along
+    ``order_by``), numbered range by range in parallel, and shifted by
+    per-range offsets. A key holding a third of all rows is therefore spread
+    over many tasks.
+    """
+    spark = df.sparkSession
+    whole = Window.partitionBy(key).orderBy(*order_by)
+
+    def windowed(part: DataFrame) -> DataFrame:
+        return (part.withColumn(rank_col, F.row_number().over(whole))
+                .withColumn(size_col, F.count(F.lit(1)).over(
+                    whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
+
+    hot = (df.groupBy(key).agg(F.count(F.lit(1)).alias(size_col))
+           .where(F.col(size_col) > HOT_GROUP_ROWS).collect())
+    if not hot:
+        return windowed(df)
+    hot_keys = spark.createDataFrame([(r[key], r[size_col]) for r in hot],
+                                     df.select(key).schema.add(size_col, LongType()))
+    normal = windowed(df.join(F.broadcast(hot_keys.select(key)), key, "left_anti"))
+    big = df.join(F.broadcast(hot_keys), key).withColumn("_sv", sort_value)
+    probs = [i / MAX_RANGES for i in range(1, MAX_RANGES)]
+    quantiles = big.groupBy(key).agg(F.percentile_approx("_sv", probs, 10 * MAX_RANGES).alias("q"),
+                                     F.first(size_col).alias("n")).collect()
+    bounds = []
+    for r in quantiles:
+        n_ranges = min(MAX_RANGES, max(1, -(-r["n"] // TARGET_ROWS_PER_RANGE)))
+        step = MAX_RANGES / n_ranges
+        picks = sorted({r["q"][min(len(r["q"]) - 1, int(round(j * step)) - 1)]
+                        for j in range(1, n_ranges)} - {None})
+        bounds.append((r[key], picks))
+    bounds_df = spark.createDataFrame(bounds, df.select(key).schema.add("_b", ArrayType(LongType())))
+    ranged = (big.join(F.broadcast(bounds_df), key)
+              .withColumn("_range", F.size(F.filter(F.col("_b"), lambda b: b <= F.col("_sv")))))
+    sizes = ranged.groupBy(key, "_range").count().collect()
+    offsets: dict = {}
+    for r in sorted(sizes, key=lambda r: (r[key], r["_range"])):
+        running = offsets.setdefault(("total", r[key]), 0)
+        offsets[(r[key], r["_range"])] = running
+        offsets[("total", r[key])] = running + r["count"]
+    offset_df = spark.createDataFrame(
+        [(k, rg, off) for (k, rg), off in offsets.items() if k != "total"],
+        df.select(key).schema.add("_range", IntegerType()).add("_off", LongType()))
+    w = Window.partitionBy(key, "_range").orderBy(*order_by)
+    numbered = (ranged.join(F.broadcast(offset_df), [key, "_range"])
+                .withColumn(rank_col, F.col("_off") + F.row_number().over(w))
+                .drop("_sv", "_b", "_range", "_off"))
+    return normal.unionByName(numbered.select(*normal.columns))

@@ -11,15 +11,17 @@ rerun. For a listener with ``n`` rows:
 So dev rows start at ``n = 5`` and test rows at ``n = 21``.
 
 One window pass partitioned by listener computes both the row number and the
-history size; the shuffle is by listener only.
+history size; a listener with an outsized history is ranked in parallel
+ranges instead (``encore.operators.indexing.rank_within_groups``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.hashing import seeded_md5
+from encore.functions.hashing import hex_prefix_to_long, seeded_md5
+from encore.operators.indexing import rank_within_groups
 
 SPLITS = ("train", "dev", "test")
 
@@ -28,20 +30,16 @@ def split_per_user(interactions: DataFrame, seed: int = 42, user_col: str = "use
                    item_col: str = "artist_id", weight_col: str = "scrobbles",
                    split_col: str = "split") -> DataFrame:
     """Add ``split_col`` ('train', 'dev' or 'test') to every interaction row."""
-    order = [seeded_md5(seed, F.col(user_col), F.col(item_col)), F.col(item_col), F.col(weight_col)]
-    w = Window.partitionBy(user_col).orderBy(*order)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    h = seeded_md5(seed, F.col(user_col), F.col(item_col))
+    ranked = rank_within_groups(interactions, user_col, [h, F.col(item_col), F.col(weight_col)],
+                                sort_value=hex_prefix_to_long(h))
     n = F.col("_n")
     t = F.when(n <= 4, n).otherwise(F.expr("(9 * _n) div 10"))
     r = n - t
     split = (F.when(F.col("_rn") <= t, F.lit("train"))
              .when((r <= 2) | (F.col("_rn") <= t + F.floor(r / 2)), F.lit("dev"))
              .otherwise(F.lit("test")))
-    return (interactions
-            .withColumn("_rn", F.row_number().over(w))
-            .withColumn("_n", F.count(F.lit(1)).over(whole))
-            .withColumn(split_col, split)
-            .drop("_rn", "_n"))
+    return ranked.withColumn(split_col, split).drop("_rn", "_n")
 
 
 def split_summary(split: DataFrame) -> DataFrame:

@@ -60,3 +60,19 @@ def test_running_total_single_range(spark):
     got = {r["s"]: r["below"] for r in indexing.running_total(df, "s", "w").collect()}
     assert got == {0.5: 0, 1.0: 3, 2.0: 5}
     assert indexing.running_total(df.where(F.lit(False)), "s", "w").count() == 0
+
+
+def test_split_with_hot_listeners_matches_sql(spark, sf001, monkeypatch):
+    """Every listener above a tiny threshold takes the parallel-range path;
+    the split must not change."""
+    from oracle import assert_same
+
+    from encore.operators.clean import clean_interactions
+    from encore.operators.split import split_per_user
+    from encore.plans.baseline import SPLIT_PER_USER_SQL
+    from encore.sources.tables import read_scrobbles
+    monkeypatch.setattr(indexing, "HOT_GROUP_ROWS", 30)
+    monkeypatch.setattr(indexing, "TARGET_ROWS_PER_RANGE", 4)
+    monkeypatch.setattr(indexing, "MAX_RANGES", 32)
+    split = split_per_user(clean_interactions(read_scrobbles(spark, sf001)))
+    assert_same(split.select("user_id", "artist_id", "scrobbles", "split"), sf001, SPLIT_PER_USER_SQL)
