@@ -158,9 +158,13 @@ def rank_within_groups(df: DataFrame, key: str, order_by: list[Column], sort_val
     whole = Window.partitionBy(key).orderBy(*order_by)
 
     def windowed(part: DataFrame) -> DataFrame:
-        return (part.withColumn(rank_col, F.row_number().over(whole))
-                .withColumn(size_col, F.count(F.lit(1)).over(
-                    whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
+        # Both functions share one partitioning and ordering: one sort, one
+        # window operator.
+        return part.select(
+            "*", F.row_number().over(whole).alias(rank_col),
+            F.count(F.lit(1)).over(
+                whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+            .alias(size_col))
 
     hot = (df.groupBy(key).agg(F.count(F.lit(1)).alias(size_col))
            .where(F.col(size_col) > HOT_GROUP_ROWS).collect())

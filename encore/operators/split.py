@@ -30,16 +30,16 @@ def split_per_user(interactions: DataFrame, seed: int = 42, user_col: str = "use
                    item_col: str = "artist_id", weight_col: str = "scrobbles",
                    split_col: str = "split") -> DataFrame:
     """Add ``split_col`` ('train', 'dev' or 'test') to every interaction row."""
-    h = seeded_md5(seed, F.col(user_col), F.col(item_col))
-    ranked = rank_within_groups(interactions, user_col, [h, F.col(item_col), F.col(weight_col)],
-                                sort_value=hex_prefix_to_long(h))
+    hashed = interactions.withColumn("_h", seeded_md5(seed, F.col(user_col), F.col(item_col)))
+    ranked = rank_within_groups(hashed, user_col, [F.col("_h"), F.col(item_col), F.col(weight_col)],
+                                sort_value=hex_prefix_to_long(F.col("_h")))
     n = F.col("_n")
     t = F.when(n <= 4, n).otherwise(F.expr("(9 * _n) div 10"))
     r = n - t
     split = (F.when(F.col("_rn") <= t, F.lit("train"))
              .when((r <= 2) | (F.col("_rn") <= t + F.floor(r / 2)), F.lit("dev"))
              .otherwise(F.lit("test")))
-    return ranked.withColumn(split_col, split).drop("_rn", "_n")
+    return ranked.withColumn(split_col, split).drop("_rn", "_n", "_h")
 
 
 def split_summary(split: DataFrame) -> DataFrame:
