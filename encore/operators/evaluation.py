@@ -17,10 +17,10 @@ and subtracts the listener's own played artists, never listing negatives.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.operators.indexing import running_total
+from encore.operators.indexing import running_total, running_total_within_groups
 
 
 def _usable(score: str):
@@ -41,9 +41,7 @@ def sampled_user_auc(positives: DataFrame, negatives: DataFrame, score: str = "s
                          .select(user_col, F.col(score).cast("double").alias("_s"),
                                  F.lit(0).alias("_p"), F.lit(1).alias("_q"))))
     per_score = both.groupBy(user_col, "_s").agg(F.sum("_p").alias("_p"), F.sum("_q").alias("_q"))
-    w = (Window.partitionBy(user_col).orderBy("_s")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    counted = per_score.withColumn("_below", F.coalesce(F.sum("_q").over(w), F.lit(0)))
+    counted = running_total_within_groups(per_score, user_col, "_s", "_q", out_col="_below")
     return (counted.groupBy(user_col)
             .agg(F.sum("_p").cast("long").alias("n_pos"),
                  F.sum("_q").cast("long").alias("n_neg"),
@@ -86,9 +84,7 @@ def full_catalogue_auc(positives: DataFrame, item_scores: DataFrame, catalogue:
     both = (pos.select(user_col, "_s", F.lit(1).alias("_p"), F.lit(0).alias("_q"))
             .unionByName(mine)
             .groupBy(user_col, "_s").agg(F.sum("_p").alias("_p"), F.sum("_q").alias("_q")))
-    w = (Window.partitionBy(user_col).orderBy("_s")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    counted = (both.withColumn("_mine_lt", F.coalesce(F.sum("_q").over(w), F.lit(0)))
+    counted = (running_total_within_groups(both, user_col, "_s", "_q", out_col="_mine_lt")
                .join(levels, "_s"))
     per_user = (counted.groupBy(user_col)
                 .agg(F.sum("_p").cast("long").alias("n_pos"),

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType
 
 from encore.functions.hashing import hex_prefix_to_long, seeded_md5
 
@@ -141,21 +141,68 @@ def running_total(df: DataFrame, order_col: str, value_col: str,
 HOT_GROUP_ROWS = 5_000_000
 
 
+def _split_hot_groups(df: DataFrame, key: str, sort_value: Column):
+    """Separate rows of groups larger than ``HOT_GROUP_ROWS``.
+
+    Returns (ordinary rows, hot rows with ``_range`` and ``_n``) or
+    (df, None) when no group is hot. Hot groups are found by one partially
+    aggregated count (there can be at most rows / HOT_GROUP_ROWS of them);
+    each is cut into ranges at its own approximate quantiles of
+    ``sort_value``.
+    """
+    spark = df.sparkSession
+    hot = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > HOT_GROUP_ROWS).collect())
+    if not hot:
+        return df, None
+    hot_keys = spark.createDataFrame([(r[key], r["_n"]) for r in hot],
+                                     df.select(key).schema.add("_n", LongType()))
+    ordinary = df.join(F.broadcast(hot_keys.select(key)), key, "left_anti")
+    big = df.join(F.broadcast(hot_keys), key).withColumn("_sv", sort_value)
+    probs = [i / MAX_RANGES for i in range(1, MAX_RANGES)]
+    quantiles = big.groupBy(key).agg(F.percentile_approx("_sv", probs, 10 * MAX_RANGES).alias("q"),
+                                     F.first("_n").alias("n")).collect()
+    bounds = []
+    for r in quantiles:
+        n_ranges = min(MAX_RANGES, max(1, -(-r["n"] // TARGET_ROWS_PER_RANGE)))
+        step = MAX_RANGES / n_ranges
+        picks = sorted({r["q"][min(len(r["q"]) - 1, int(round(j * step)) - 1)]
+                        for j in range(1, n_ranges)} - {None})
+        bounds.append((r[key], [float(b) for b in picks]))
+    bounds_df = spark.createDataFrame(bounds, df.select(key).schema.add("_b", ArrayType(DoubleType())))
+    ranged = (big.join(F.broadcast(bounds_df), key)
+              .withColumn("_range", F.size(F.filter(F.col("_b"), lambda b: b <= F.col("_sv"))))
+              .drop("_b", "_sv"))
+    return ordinary, ranged
+
+
+def _range_offsets(ranged: DataFrame, key: str, value: Column) -> DataFrame:
+    """(key, _range, _off): the sum of ``value`` over earlier ranges of the key
+    (a table with one row per hot key and range, built on the driver)."""
+    spark = ranged.sparkSession
+    sums = ranged.groupBy(key, "_range").agg(F.sum(value).alias("_s")).collect()
+    rows, totals = [], {}
+    for r in sorted(sums, key=lambda r: (r[key], r["_range"])):
+        running = totals.get(r[key], 0)
+        rows.append((r[key], r["_range"], running))
+        totals[r[key]] = running + (r["_s"] or 0)
+    schema = ranged.select(key).schema.add("_range", IntegerType()).add("_off", LongType())
+    return spark.createDataFrame(rows, schema)
+
+
 def rank_within_groups(df: DataFrame, key: str, order_by: list[Column], sort_value: Column,
                        rank_col: str = "_rn", size_col: str = "_n") -> DataFrame:
     """Add the 1-based rank of each row within its ``key`` group, following
     ``order_by``, and the group's size.
 
-    Ordinary groups use one window partition each. Groups larger than
-    ``HOT_GROUP_ROWS`` (found by one partially aggregated count; there can be
-    at most rows / HOT_GROUP_ROWS of them) are cut into ranges at their own
-    approximate quantiles of ``sort_value`` (numeric, never decreasing along
-    ``order_by``), numbered range by range in parallel, and shifted by
-    per-range offsets. A key holding a third of all rows is therefore spread
-    over many tasks.
+    Ordinary groups use one window partition each. A group larger than
+    ``HOT_GROUP_ROWS`` is cut into ranges at its own approximate quantiles of
+    ``sort_value`` (numeric, never decreasing along ``order_by``), numbered
+    range by range in parallel and shifted by per-range offsets, so a key
+    holding a third of all rows is spread over many tasks.
     """
-    spark = df.sparkSession
     whole = Window.partitionBy(key).orderBy(*order_by)
+    ordinary, ranged = _split_hot_groups(df, key, sort_value)
 
     def windowed(part: DataFrame) -> DataFrame:
         # Both functions share one partitioning and ordering: one sort, one
@@ -166,38 +213,38 @@ def rank_within_groups(df: DataFrame, key: str, order_by: list[Column], sort_val
                 whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
             .alias(size_col))
 
-    hot = (df.groupBy(key).agg(F.count(F.lit(1)).alias(size_col))
-           .where(F.col(size_col) > HOT_GROUP_ROWS).collect())
-    if not hot:
+    if ranged is None:
         return windowed(df)
-    hot_keys = spark.createDataFrame([(r[key], r[size_col]) for r in hot],
-                                     df.select(key).schema.add(size_col, LongType()))
-    normal = windowed(df.join(F.broadcast(hot_keys.select(key)), key, "left_anti"))
-    big = df.join(F.broadcast(hot_keys), key).withColumn("_sv", sort_value)
-    probs = [i / MAX_RANGES for i in range(1, MAX_RANGES)]
-    quantiles = big.groupBy(key).agg(F.percentile_approx("_sv", probs, 10 * MAX_RANGES).alias("q"),
-                                     F.first(size_col).alias("n")).collect()
-    bounds = []
-    for r in quantiles:
-        n_ranges = min(MAX_RANGES, max(1, -(-r["n"] // TARGET_ROWS_PER_RANGE)))
-        step = MAX_RANGES / n_ranges
-        picks = sorted({r["q"][min(len(r["q"]) - 1, int(round(j * step)) - 1)]
-                        for j in range(1, n_ranges)} - {None})
-        bounds.append((r[key], picks))
-    bounds_df = spark.createDataFrame(bounds, df.select(key).schema.add("_b", ArrayType(LongType())))
-    ranged = (big.join(F.broadcast(bounds_df), key)
-              .withColumn("_range", F.size(F.filter(F.col("_b"), lambda b: b <= F.col("_sv")))))
-    sizes = ranged.groupBy(key, "_range").count().collect()
-    offsets: dict = {}
-    for r in sorted(sizes, key=lambda r: (r[key], r["_range"])):
-        running = offsets.setdefault(("total", r[key]), 0)
-        offsets[(r[key], r["_range"])] = running
-        offsets[("total", r[key])] = running + r["count"]
-    offset_df = spark.createDataFrame(
-        [(k, rg, off) for (k, rg), off in offsets.items() if k != "total"],
-        df.select(key).schema.add("_range", IntegerType()).add("_off", LongType()))
+    offsets = _range_offsets(ranged, key, F.lit(1))
     w = Window.partitionBy(key, "_range").orderBy(*order_by)
-    numbered = (ranged.join(F.broadcast(offset_df), [key, "_range"])
+    numbered = (ranged.join(F.broadcast(offsets), [key, "_range"])
                 .withColumn(rank_col, F.col("_off") + F.row_number().over(w))
-                .drop("_sv", "_b", "_range", "_off"))
-    return normal.unionByName(numbered.select(*normal.columns))
+                .withColumn(size_col, F.col("_n")))
+    out = windowed(ordinary)
+    return out.unionByName(numbered.select(*out.columns))
+
+
+def running_total_within_groups(df: DataFrame, key: str, order_col: str, value_col: str,
+                                out_col: str = "below") -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` over rows of the same ``key``
+    whose ``order_col`` (numeric, unique within the key) is smaller.
+
+    Ordinary groups use one window partition each; groups larger than
+    ``HOT_GROUP_ROWS`` are summed in parallel ranges with per-range offsets.
+    """
+    before = (Window.partitionBy(key).orderBy(order_col)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    ordinary, ranged = _split_hot_groups(df, key, F.col(order_col).cast("double"))
+
+    def windowed(part: DataFrame) -> DataFrame:
+        return part.withColumn(out_col, F.coalesce(F.sum(value_col).over(before), F.lit(0)))
+
+    if ranged is None:
+        return windowed(df)
+    offsets = _range_offsets(ranged, key, F.col(value_col))
+    w = (Window.partitionBy(key, "_range").orderBy(order_col)
+         .rowsBetween(Window.unboundedPreceding, -1))
+    summed = (ranged.join(F.broadcast(offsets), [key, "_range"])
+              .withColumn(out_col, F.col("_off") + F.coalesce(F.sum(value_col).over(w), F.lit(0))))
+    out = windowed(ordinary)
+    return out.unionByName(summed.select(*out.columns))

@@ -76,3 +76,31 @@ def test_split_with_hot_listeners_matches_sql(spark, sf001, monkeypatch):
     monkeypatch.setattr(indexing, "MAX_RANGES", 32)
     split = split_per_user(clean_interactions(read_scrobbles(spark, sf001)))
     assert_same(split.select("user_id", "artist_id", "scrobbles", "split"), sf001, SPLIT_PER_USER_SQL)
+
+
+def test_running_total_within_hot_groups(spark, monkeypatch):
+    monkeypatch.setattr(indexing, "HOT_GROUP_ROWS", 20)
+    monkeypatch.setattr(indexing, "TARGET_ROWS_PER_RANGE", 6)
+    monkeypatch.setattr(indexing, "MAX_RANGES", 32)
+    rng = random.Random(9)
+    rows = []
+    for user, n in ((1, 150), (2, 5), (3, 60)):
+        for s in sorted({round(rng.uniform(0, 1), 4) for _ in range(n)}):
+            rows.append((user, s, rng.randrange(0, 3)))
+    df = spark.createDataFrame(rows, "user_id long, s double, q long")
+    got = {(r["user_id"], r["s"]): r["below"]
+           for r in indexing.running_total_within_groups(df, "user_id", "s", "q").collect()}
+    running: dict = {}
+    for user, s, q in rows:
+        assert got[(user, s)] == running.get(user, 0)
+        running[user] = running.get(user, 0) + q
+
+
+def test_auc_with_hot_listeners_matches_sql(spark, sf001, monkeypatch):
+    from oracle import assert_same
+
+    from encore.plans import baseline as B
+    monkeypatch.setattr(indexing, "HOT_GROUP_ROWS", 30)
+    monkeypatch.setattr(indexing, "TARGET_ROWS_PER_RANGE", 4)
+    monkeypatch.setattr(indexing, "MAX_RANGES", 32)
+    assert_same(B.user_auc_popularity(spark, sf001), sf001, B.USER_AUC_POPULARITY_SQL)
