@@ -53,11 +53,12 @@ def sampled_user_auc(positives: DataFrame, negatives: DataFrame, score: str = "s
 
 def full_catalogue_auc(positives: DataFrame, item_scores: DataFrame, catalogue: DataFrame,
                        played: DataFrame, score: str = "score", user_col: str = "user_id",
-                       item_col: str = "artist_id") -> DataFrame:
+                       item_col: str = "artist_id", by: list[str] | None = None) -> DataFrame:
     """Per-listener AUC of a listener-independent scorer against every
     catalogue item the listener never played.
 
-    ``positives``: (user, item, score) held-out rows, repeats counted.
+    ``positives``: (user, item, score) held-out rows, repeats counted, plus
+    any ``by`` columns (say, the split) that evaluate separately in one pass.
     ``item_scores``: (item, score) for every catalogue item (missing = 0.0).
     ``catalogue``: item ids (repeats allowed). ``played``: (user, item) of
     everything the listener played, in any split.
@@ -67,26 +68,30 @@ def full_catalogue_auc(positives: DataFrame, item_scores: DataFrame, catalogue:
     likewise with equality. Work is one pass over the catalogue plus one
     pass over each listener's own history.
     """
+    keys = (by or []) + [user_col]
     cat = (catalogue.select(item_col).distinct()
            .join(item_scores.select(item_col, F.col(score).alias("_s")), item_col, "left")
            .withColumn("_s", F.coalesce(F.col("_s").cast("double"), F.lit(0.0))))
     n_cat = cat.count()
-    pos = positives.select(user_col, F.col(score).cast("double").alias("_s"))
+    pos = positives.select(*keys, F.col(score).cast("double").alias("_s"))
     # Distinct score values seen on either side, with the catalogue's count
     # at each; a running total over them gives "catalogue items below s".
     levels = (cat.groupBy("_s").agg(F.count(F.lit(1)).alias("_eq"))
               .unionByName(pos.select("_s").distinct().withColumn("_eq", F.lit(0).cast("long")))
               .groupBy("_s").agg(F.sum("_eq").alias("_eq")))
     levels = running_total(levels, "_s", "_eq", out_col="_lt")
+    # The listener's own played catalogue items, once per evaluated group.
     mine = (played.select(user_col, item_col).distinct()
             .join(cat, item_col)
-            .select(user_col, "_s", F.lit(0).alias("_p"), F.lit(1).alias("_q")))
-    both = (pos.select(user_col, "_s", F.lit(1).alias("_p"), F.lit(0).alias("_q"))
+            .join(pos.select(*keys).distinct(), user_col)
+            .select(*keys, "_s", F.lit(0).alias("_p"), F.lit(1).alias("_q")))
+    both = (pos.select(*keys, "_s", F.lit(1).alias("_p"), F.lit(0).alias("_q"))
             .unionByName(mine)
-            .groupBy(user_col, "_s").agg(F.sum("_p").alias("_p"), F.sum("_q").alias("_q")))
-    counted = (running_total_within_groups(both, user_col, "_s", "_q", out_col="_mine_lt")
+            .withColumn("_g", F.struct(*keys))
+            .groupBy("_g", "_s").agg(F.sum("_p").alias("_p"), F.sum("_q").alias("_q")))
+    counted = (running_total_within_groups(both, "_g", "_s", "_q", out_col="_mine_lt")
                .join(levels, "_s"))
-    per_user = (counted.groupBy(user_col)
+    per_user = (counted.groupBy("_g")
                 .agg(F.sum("_p").cast("long").alias("n_pos"),
                      F.sum("_q").cast("long").alias("_n_mine"),
                      F.sum(F.col("_p") * (F.col("_lt") - F.col("_mine_lt"))).cast("long").alias("wins"),
@@ -95,7 +100,8 @@ def full_catalogue_auc(positives: DataFrame, item_scores: DataFrame, catalogue:
             .withColumn("n_neg", F.lit(n_cat) - F.col("_n_mine"))
             .withColumn("pairs", F.col("n_pos") * F.col("n_neg"))
             .where(F.col("pairs") > 0)
-            .select(user_col, "n_pos", "n_neg", "wins", "ties", "pairs"))
+            .select(*[F.col(f"_g.{k}").alias(k) for k in keys],
+                    "n_pos", "n_neg", "wins", "ties", "pairs"))
 
 
 def with_auc(per_user: DataFrame, tie_credit: float = 0.0) -> DataFrame:

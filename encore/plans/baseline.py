@@ -160,19 +160,15 @@ def negative_samples_scored_only(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _popularity_user_auc(spark: SparkSession, data_dir: str, split_names) -> DataFrame:
+    """Per (split, listener) popularity AUC against every unplayed catalogue
+    artist, all requested splits in one pass."""
     split = splits(spark, data_dir)
     model = _popularity(split)
-    parts = []
-    for name in split_names:
-        positives = model.transform(of_split(split, name).select("user_id", "artist_id"))
-        per_user = ev.full_catalogue_auc(
-            positives, model.shares.withColumnRenamed("share", "score"),
-            catalogue_ids(spark, data_dir), split.select("user_id", "artist_id"))
-        parts.append(per_user.withColumn("split", F.lit(name)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    positives = model.transform(split.where(F.col("split").isin(*split_names))
+                                .select("split", "user_id", "artist_id"))
+    return ev.full_catalogue_auc(
+        positives, model.shares.withColumnRenamed("share", "score"),
+        catalogue_ids(spark, data_dir), split.select("user_id", "artist_id"), by=["split"])
 
 
 def user_auc_popularity(spark: SparkSession, data_dir: str, split_name: str = "test") -> DataFrame:
