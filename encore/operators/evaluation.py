@@ -133,11 +133,11 @@ def normalised_label(rows: DataFrame, by: list[str], weight_col: str = "scrobble
                      label_col: str = "label") -> DataFrame:
     """Add ``label`` = count / (largest count in the same ``by`` group) as float.
 
-    The maximum is a grouped aggregate joined back on the group key; there
-    are only a few groups (splits), so Spark broadcasts it.
+    The maximum is a grouped aggregate joined back on the group key; with
+    few groups (splits) adaptive execution broadcasts it by measured size.
     """
     maxima = rows.groupBy(*by).agg(F.max(weight_col).alias("_max"))
-    return (rows.join(F.broadcast(maxima), by)
+    return (rows.join(maxima, by)
             .withColumn(label_col, (F.col(weight_col) / F.col("_max")).cast("float"))
             .drop("_max"))
 

@@ -144,6 +144,10 @@ HOT_GROUP_ROWS = 5_000_000
 def _split_hot_groups(df: DataFrame, key: str, sort_value: Column):
     """Separate rows of groups larger than ``HOT_GROUP_ROWS``.
 
+    Size bounds of what is collected and broadcast: at most
+    rows / HOT_GROUP_ROWS hot keys, and at most rows / TARGET_ROWS_PER_RANGE
+    ranges over all of them (each hot key gets ceil(n / TARGET_ROWS_PER_RANGE)).
+
     Returns (ordinary rows, hot rows with ``_range`` and ``_n``) or
     (df, None) when no group is hot. Hot groups are found by one partially
     aggregated count (there can be at most rows / HOT_GROUP_ROWS of them);
