@@ -100,12 +100,12 @@ def approx_daily_listeners_stream(spark: SparkSession, data_dir: str) -> DataFra
 
 def scrobble_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot play counts (largest clean count per pair) plus the plays
-    streamed from the listen log, inserting new pairs."""
+    streamed from the listen log, upserted in place; new pairs inserted."""
     job = _job(spark, "merge-play-counts")
-    S.play_counts(_events(spark, data_dir), job)
     snapshot = (clean_interactions(read_scrobbles(spark, data_dir))
                 .groupBy("user_id", "artist_id").agg(F.max("scrobbles").alias("scrobbles")))
-    return S.merge_into_counts(snapshot, read_keyed(spark, job.table_dir))
+    S.merge_plays_into_counts(_events(spark, data_dir), snapshot, job)
+    return read_keyed(spark, job.table_dir).select("user_id", "artist_id", "scrobbles")
 
 
 SCROBBLE_COUNTS_MERGE_SQL = _VALID_SQL + """

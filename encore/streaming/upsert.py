@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 BUCKET = "_bucket"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -44,18 +44,28 @@ def read_keyed(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).drop(BUCKET)
 
 
+def replace_rows(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
+    """Default merge rule: updated keys take the new row, others stay."""
+    return (current.join(updates.select(*keys), keys, "left_anti")
+            .unionByName(updates.select(*current.columns)))
+
+
 def upsert(updates: DataFrame, table_dir: str, keys: list[str], batch_id: int,
-           n_buckets: int = 32) -> None:
-    """Replace the rows of ``updates``' keys in ``table_dir`` and insert new keys."""
+           n_buckets: int = 32, merge=replace_rows) -> None:
+    """Merge ``updates`` into ``table_dir`` by ``keys``.
+
+    ``merge(current, updates, keys)`` returns the new rows of the touched
+    buckets (both frames carry the bucket column); by default updated keys
+    are replaced and new keys inserted.
+    """
     spark = updates.sparkSession
     rows = updates.withColumn(BUCKET, bucket_of(keys, n_buckets))
-    if _exists(spark, table_dir):
+    if path_exists(spark, table_dir):
         touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
         if not touched:
             return
         current = spark.read.parquet(table_dir).where(F.col(BUCKET).isin(touched))
-        merged = (current.join(rows.select(*keys), keys, "left_anti")
-                  .unionByName(rows.select(*current.columns)))
+        merged = merge(current, rows, keys)
     else:
         merged = rows
     staging = f"{table_dir}.staging/batch={batch_id}"

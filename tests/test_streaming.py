@@ -96,3 +96,24 @@ def test_merge_matches_sql(spark, sf001):
 
 def test_shares_match_sql(spark, sf001):
     assert_same(P.stream_popularity_shares(spark, sf001), sf001, P.STREAM_POPULARITY_SHARES_SQL)
+
+
+def test_merge_in_place_survives_restart_and_rerun(spark, sf001, feed):
+    from encore.operators.clean import clean_interactions
+    from encore.sources.tables import read_scrobbles
+    from pyspark.sql import functions as F
+    snapshot = (clean_interactions(read_scrobbles(spark, sf001))
+                .groupBy("user_id", "artist_id").agg(F.max("scrobbles").alias("scrobbles")))
+
+    def start(events, job):
+        return S.merge_plays_into_counts(events, snapshot, job)
+
+    job = _run_in_two_stops(spark, feed, start)
+    got = read_keyed(spark, job.table_dir).select("user_id", "artist_id", "scrobbles")
+    assert_same(got, sf001, P.SCROBBLE_COUNTS_MERGE_SQL)
+    root, _ = feed
+    # the same events again, under other file names: nothing changes
+    S.merge_plays_into_counts(S.event_stream(spark, os.path.join(root, "parts"), files_per_batch=2),
+                              snapshot, job)
+    again = read_keyed(spark, job.table_dir).select("user_id", "artist_id", "scrobbles")
+    assert_same(again, sf001, P.SCROBBLE_COUNTS_MERGE_SQL)
