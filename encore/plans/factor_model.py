@@ -78,7 +78,7 @@ def als_top_artists_exclude_seen(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def shared_negatives(spark: SparkSession, data_dir: str, split: DataFrame,
-                     model: FactorModel, split_name: str) -> DataFrame:
+                     split_name: str) -> DataFrame:
     """One negative set per evaluated split: for each listener, as many
     unplayed catalogue artists as the model can score positives, seed 42."""
     scored = scorable(of_split(split, split_name), of_split(split, "train"))
@@ -92,7 +92,7 @@ def als_dev_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     unplayed artists."""
     split = splits(spark, data_dir)
     model = initial_model(split)
-    negatives = shared_negatives(spark, data_dir, split, model, "dev")
+    negatives = shared_negatives(spark, data_dir, split, "dev")
     return summary_row(factor_model_user_auc(model, of_split(split, "dev"), negatives))
 
 
@@ -114,7 +114,7 @@ def tune(spark: SparkSession, data_dir: str, split: DataFrame,
          grid: dict | None = None) -> tuple[GridResult, DataFrame]:
     """Grid search on train/dev; returns the result and the dev negatives."""
     base = initial_model(split)
-    negatives = shared_negatives(spark, data_dir, split, base, "dev").cache()
+    negatives = shared_negatives(spark, data_dir, split, "dev").cache()
     result = grid_search(spark, of_split(split, "train"), of_split(split, "dev"), negatives,
                          grid_trials(grid), seed=SEED, indexes=(base.users, base.items))
     return result, negatives
@@ -134,7 +134,7 @@ def model_comparison_on_test(spark: SparkSession, data_dir: str,
     result, _ = tune(spark, data_dir, split, grid)
     model = result.chosen
     test = of_split(split, "test")
-    negatives = shared_negatives(spark, data_dir, split, model, "test").cache()
+    negatives = shared_negatives(spark, data_dir, split, "test").cache()
     factor = ev.mean_auc(factor_model_user_auc(model, test, negatives)).collect()[0]
     rmse = _factor_rmse(model, split, "test").collect()[0]
     popularity = Popularity().fit(of_split(split, "train"))

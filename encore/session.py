@@ -1,8 +1,9 @@
 """Session helpers: a recommended session builder and the shared work folder.
 
 Jobs that must cut lineage or keep streaming state write under the folder the
-cluster names in ``spark.checkpoint.dir``. It is read from the running session;
-the library never invents a machine-local folder on its own.
+cluster names in ``spark.checkpoint.dir``. It is read from the running session.
+Only on a local master, where every task runs on one machine, is a fresh
+temporary folder used when none is set; on a cluster the setting is required.
 """
 
 from __future__ import annotations
