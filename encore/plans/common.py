@@ -17,7 +17,7 @@ from encore.sources.tables import read_artists, read_scrobbles
 SEED = 42
 
 # DuckDB SQL for the clean interactions and the per-listener split, shared by
-# the reference queries of several jobs (as common table expressions).
+# the SQL statements of several jobs (as common table expressions).
 CLEAN_SPLIT_CTE_SQL = """
 clean AS (
   SELECT DISTINCT user_id, artist_id, scrobbles FROM scrobble_counts
