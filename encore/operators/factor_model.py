@@ -114,11 +114,12 @@ class FactorModel:
         """For every training listener, the ``k`` best-scored training artists
         that are not in ``seen`` (user, item) pairs.
 
-        Exact: a listener who has seen ``s`` candidate artists gets ``k + s``
-        candidates from the model before the seen ones are removed. Listeners
-        are grouped by the power of two above ``s`` so that each group asks
-        for just enough candidates; a listener with a long history costs only
-        that history, and the number of groups grows with log(longest).
+        Exact: a listener who has seen ``s`` candidate artists gets at least
+        ``k + s`` candidates from the model before the seen ones are removed.
+        Listeners are grouped by the power of four at or above ``s``, so each
+        group asks for at most ``k + 4s`` candidates; a listener with a long
+        history costs only that history, and the number of groups (one MLlib
+        top-k pass each) grows with log4 of the longest history.
         """
         seen_train = (seen.select(self.user_col, self.item_col).distinct()
                       .join(self.users.table, self.user_col)
@@ -127,7 +128,8 @@ class FactorModel:
             seen_train.groupBy(_UIDX).agg(F.count(F.lit(1)).alias("_s")), _UIDX, "left")
             .withColumn("_s", F.coalesce(F.col("_s"), F.lit(0)))
             .withColumn("_cap", F.when(F.col("_s") == 0, F.lit(0))
-                        .otherwise(F.pow(F.lit(2), F.ceil(F.log2(F.col("_s")))).cast("long"))))
+                        .otherwise(F.pow(F.lit(4), F.ceil(F.log(4.0, F.col("_s")) - 1e-9))
+                                   .cast("long"))))
         caps = [r["_cap"] for r in sizes.select("_cap").distinct().collect()]
         n_items = self.items.count
         parts = []
