@@ -144,6 +144,8 @@ HOT_GROUP_ROWS = 5_000_000
 def _split_hot_groups(df: DataFrame, key: str, sort_value: Column):
     """Separate rows of groups larger than ``HOT_GROUP_ROWS``.
 
+    Hot rows gain ``_range`` and ``_rg_size`` (the group's row count).
+
     Size bounds of what is collected and broadcast: at most
     rows / HOT_GROUP_ROWS hot keys, and at most rows / TARGET_ROWS_PER_RANGE
     ranges over all of them (each hot key gets ceil(n / TARGET_ROWS_PER_RANGE)).
@@ -155,17 +157,17 @@ def _split_hot_groups(df: DataFrame, key: str, sort_value: Column):
     ``sort_value``.
     """
     spark = df.sparkSession
-    hot = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > HOT_GROUP_ROWS).collect())
+    hot = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_rg_size"))
+           .where(F.col("_rg_size") > HOT_GROUP_ROWS).collect())
     if not hot:
         return df, None
-    hot_keys = spark.createDataFrame([(r[key], r["_n"]) for r in hot],
-                                     df.select(key).schema.add("_n", LongType()))
+    hot_keys = spark.createDataFrame([(r[key], r["_rg_size"]) for r in hot],
+                                     df.select(key).schema.add("_rg_size", LongType()))
     ordinary = df.join(F.broadcast(hot_keys.select(key)), key, "left_anti")
-    big = df.join(F.broadcast(hot_keys), key).withColumn("_sv", sort_value)
+    big = df.join(F.broadcast(hot_keys), key).withColumn("_rg_value", sort_value)
     probs = [i / MAX_RANGES for i in range(1, MAX_RANGES)]
-    quantiles = big.groupBy(key).agg(F.percentile_approx("_sv", probs, 10 * MAX_RANGES).alias("q"),
-                                     F.first("_n").alias("n")).collect()
+    quantiles = big.groupBy(key).agg(F.percentile_approx("_rg_value", probs, 10 * MAX_RANGES).alias("q"),
+                                     F.first("_rg_size").alias("n")).collect()
     bounds = []
     for r in quantiles:
         n_ranges = min(MAX_RANGES, max(1, -(-r["n"] // TARGET_ROWS_PER_RANGE)))
@@ -173,10 +175,10 @@ def _split_hot_groups(df: DataFrame, key: str, sort_value: Column):
         picks = sorted({r["q"][min(len(r["q"]) - 1, int(round(j * step)) - 1)]
                         for j in range(1, n_ranges)} - {None})
         bounds.append((r[key], [float(b) for b in picks]))
-    bounds_df = spark.createDataFrame(bounds, df.select(key).schema.add("_b", ArrayType(DoubleType())))
+    bounds_df = spark.createDataFrame(bounds, df.select(key).schema.add("_rg_bounds", ArrayType(DoubleType())))
     ranged = (big.join(F.broadcast(bounds_df), key)
-              .withColumn("_range", F.size(F.filter(F.col("_b"), lambda b: b <= F.col("_sv"))))
-              .drop("_b", "_sv"))
+              .withColumn("_range", F.size(F.filter(F.col("_rg_bounds"), lambda b: b <= F.col("_rg_value"))))
+              .drop("_rg_bounds", "_rg_value"))
     return ordinary, ranged
 
 
@@ -190,7 +192,7 @@ def _range_offsets(ranged: DataFrame, key: str, value: Column) -> DataFrame:
         running = totals.get(r[key], 0)
         rows.append((r[key], r["_range"], running))
         totals[r[key]] = running + (r["_s"] or 0)
-    schema = ranged.select(key).schema.add("_range", IntegerType()).add("_off", LongType())
+    schema = ranged.select(key).schema.add("_range", IntegerType()).add("_rg_offset", LongType())
     return spark.createDataFrame(rows, schema)
 
 
@@ -222,8 +224,8 @@ def rank_within_groups(df: DataFrame, key: str, order_by: list[Column], sort_val
     offsets = _range_offsets(ranged, key, F.lit(1))
     w = Window.partitionBy(key, "_range").orderBy(*order_by)
     numbered = (ranged.join(F.broadcast(offsets), [key, "_range"])
-                .withColumn(rank_col, F.col("_off") + F.row_number().over(w))
-                .withColumn(size_col, F.col("_n")))
+                .withColumn(rank_col, F.col("_rg_offset") + F.row_number().over(w))
+                .withColumn(size_col, F.col("_rg_size")))
     out = windowed(ordinary)
     return out.unionByName(numbered.select(*out.columns))
 
@@ -249,6 +251,6 @@ def running_total_within_groups(df: DataFrame, key: str, order_col: str, value_c
     w = (Window.partitionBy(key, "_range").orderBy(order_col)
          .rowsBetween(Window.unboundedPreceding, -1))
     summed = (ranged.join(F.broadcast(offsets), [key, "_range"])
-              .withColumn(out_col, F.col("_off") + F.coalesce(F.sum(value_col).over(w), F.lit(0))))
+              .withColumn(out_col, F.col("_rg_offset") + F.coalesce(F.sum(value_col).over(w), F.lit(0))))
     out = windowed(ordinary)
     return out.unionByName(summed.select(*out.columns))

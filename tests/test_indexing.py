@@ -104,3 +104,13 @@ def test_auc_with_hot_listeners_matches_sql(spark, sf001, monkeypatch):
     monkeypatch.setattr(indexing, "TARGET_ROWS_PER_RANGE", 4)
     monkeypatch.setattr(indexing, "MAX_RANGES", 32)
     assert_same(B.user_auc_popularity(spark, sf001), sf001, B.USER_AUC_POPULARITY_SQL)
+
+
+def test_negatives_with_hot_listeners_keep_counts(spark, sf001, monkeypatch):
+    from encore.plans import baseline as B
+    plain = sorted(tuple(r) for r in B.negative_samples(spark, sf001).collect())
+    monkeypatch.setattr(indexing, "HOT_GROUP_ROWS", 20)
+    monkeypatch.setattr(indexing, "TARGET_ROWS_PER_RANGE", 5)
+    monkeypatch.setattr(indexing, "MAX_RANGES", 32)
+    hot = sorted(tuple(r) for r in B.negative_samples(spark, sf001).collect())
+    assert hot == plain
