@@ -37,7 +37,8 @@ def ingest_exports(lines: DataFrame, out_dir: str) -> DataFrame:
     then the typed scrobble and artist tables, the quarantine and the
     per-file report, all under ``out_dir``. Returns the report, read back.
 
-    The classified lines are written once (partitioned by outcome) and every
+    Each output is a new folder; the job fails rather than replace one that
+    exists. The classified lines are written once (partitioned by outcome) and every
     output is read from that table, so the raw lines are parsed once and a
     lost executor only recomputes its own share of that single pass.
     """
@@ -59,13 +60,13 @@ def ingest_exports(lines: DataFrame, out_dir: str) -> DataFrame:
                      F.lit("unknown_export").alias("reason"),
                      *[F.lit(None).cast("string").alias(c)
                        for c in ("user_id", "artist_id", "scrobbles", "artist_name")]))
-    classified.write.mode("overwrite").partitionBy("outcome").parquet(f"{out_dir}/classified")
+    classified.write.mode("errorifexists").partitionBy("outcome").parquet(f"{out_dir}/classified")
     stored = spark.read.parquet(f"{out_dir}/classified")
     for fmt, name in ((csv.SCROBBLE_EXPORT, "scrobble_counts"), (csv.ARTIST_EXPORT, "artists")):
         rows = stored.where(csv.kind_of(F.col("file_name")) == fmt.kind)
-        csv.parsed_rows(rows, fmt).write.mode("overwrite").parquet(f"{out_dir}/{name}")
-    csv.quarantined_rows(stored).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    csv.line_report(stored).write.mode("overwrite").parquet(f"{out_dir}/report")
+        csv.parsed_rows(rows, fmt).write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+    csv.quarantined_rows(stored).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    csv.line_report(stored).write.mode("errorifexists").parquet(f"{out_dir}/report")
     return spark.read.parquet(f"{out_dir}/report")
 
 

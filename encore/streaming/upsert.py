@@ -14,6 +14,8 @@ that the same job reads.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created in the same batch."""
+    """Delete a staging folder this module created in the same attempt."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -68,8 +70,10 @@ def upsert(updates: DataFrame, table_dir: str, keys: list[str], batch_id: int,
         merged = merge(current, rows, keys)
     else:
         merged = rows
-    staging = f"{table_dir}.staging/batch={batch_id}"
-    merged.write.mode("overwrite").parquet(staging)
+    # A fresh staging folder per attempt: a retried batch never touches a
+    # folder left by an earlier attempt, and only this one is deleted.
+    staging = f"{table_dir}.staging/batch={batch_id}-{uuid.uuid4().hex[:12]}"
+    merged.write.mode("errorifexists").parquet(staging)
     (spark.read.parquet(staging).repartition(BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(table_dir))
