@@ -126,3 +126,41 @@ def test_planted_taste_is_recovered(spark):
         "user_id long, artist_id long")
     auc = mean_auc(factor_model_user_auc(model, dev, negatives)).collect()[0]["mean_auc"]
     assert auc > 0.85
+
+
+def test_top_users_match_brute_force(fitted):
+    _, model, users, items, _, _ = fitted
+    uids = np.array(sorted(users))
+    x = np.stack([users[u] for u in uids])
+    got: dict = {}
+    for r in model.top_users(10).collect():
+        got.setdefault(r["artist_id"], []).append((r["rank"], r["user_id"], r["score"]))
+    assert set(got) == set(items)
+    for a, recs in got.items():
+        recs.sort()
+        kept = {u for _, u, _ in recs}
+        scores = x @ items[a]
+        unkept = [s for u, s in zip(uids, scores) if u not in kept]
+        assert len(recs) == min(10, len(uids))
+        assert not unkept or max(unkept) <= recs[-1][2] + 1e-5
+
+
+def test_subset_lists_chosen_artists(spark, sf001, fitted):
+    from encore.plans.prepare import artist_subset
+    chosen = {r["artist_id"] for r in artist_subset(spark, sf001).collect()}
+    _, _, _, items, _, _ = fitted
+    got = M.als_top_users_for_artist_subset(spark, sf001).collect()
+    assert {r["artist_id"] for r in got} == chosen & set(items)
+    for a in chosen & set(items):
+        assert sorted(r["rank"] for r in got if r["artist_id"] == a) == list(range(1, 11))
+
+
+def test_dev_rmse_matches_brute_force(spark, sf001, fitted):
+    split, _, users, items, _, _ = fitted
+    dev = [tuple(r) for r in split.where("split = 'dev'").select("user_id", "artist_id", "scrobbles").collect()]
+    top = max(w for _, _, w in dev)
+    errs = [(float(users[u] @ items[a]) - np.float32(w / top)) ** 2
+            for u, a, w in dev if u in users and a in items]
+    row = M.als_dev_rmse(spark, sf001).collect()[0]
+    assert row["n_rows"] == len(errs)
+    assert row["rmse"] == pytest.approx(float(np.sqrt(np.mean(errs))), rel=1e-5)
