@@ -12,9 +12,11 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.operators.ranking import top_k
+
 INT32_MIN = -2147483648
 INT32_MAX = 2147483647
 
@@ -173,6 +175,4 @@ def preview(df: DataFrame, order_cols: list[str], n: int = 10) -> DataFrame:
     small merge, so the whole table is never sorted.
     """
     ordered = [F.col(c).asc_nulls_first() for c in order_cols]
-    return (df.orderBy(*ordered).limit(n)
-            .withColumn("rank", F.row_number().over(Window.orderBy(*ordered)).cast("int"))
-            .select("rank", *df.columns))
+    return top_k(df, ordered, n).select("rank", *df.columns)

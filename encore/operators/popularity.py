@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param.shared import HasPredictionCol, Param, Params, TypeConverters
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.operators.ranking import top_k
+
 
 class _PopularityParams(HasPredictionCol):
     itemCol = Param(Params._dummy(), "itemCol", "item id column", TypeConverters.toString)
@@ -71,6 +73,4 @@ class PopularityModel(Model, _PopularityParams):
         Planned as a top-k (each partition keeps its best ``k``)."""
         item = self.getOrDefault(self.itemCol)
         order = [F.col("share").desc(), F.col(item).asc()]
-        return (self.shares.orderBy(*order).limit(k)
-                .withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-                .select("rank", item, "share"))
+        return top_k(self.shares, order, k).select("rank", item, "share")
