@@ -73,82 +73,120 @@ class FactorModel:
                 .select(*pairs.columns, prediction_col))
 
     # -- top-k -----------------------------------------------------------------
-    def _flatten_items(self, recs: DataFrame, k: int) -> DataFrame:
-        """(user idx, [(item idx, rating)]) -> (user, rank, item, score),
-        ranked by score descending then smaller item id."""
-        flat = (recs.select(_UIDX, F.explode("recommendations").alias("r"))
-                .select(_UIDX, F.col(f"r.{_IIDX}").alias(_IIDX), F.col("r.rating").alias("score"))
-                .join(self.items.table, _IIDX).join(self.users.table, _UIDX))
-        w = Window.partitionBy(self.user_col).orderBy(F.col("score").desc(), F.col(self.item_col))
-        return (flat.withColumn("rank", F.row_number().over(w).cast("int"))
-                .where(F.col("rank") <= k)
-                .select(self.user_col, "rank", self.item_col, "score"))
-
-    def _flatten_users(self, recs: DataFrame, k: int) -> DataFrame:
-        flat = (recs.select(_IIDX, F.explode("recommendations").alias("r"))
-                .select(_IIDX, F.col(f"r.{_UIDX}").alias(_UIDX), F.col("r.rating").alias("score"))
-                .join(self.items.table, _IIDX).join(self.users.table, _UIDX))
-        w = Window.partitionBy(self.item_col).orderBy(F.col("score").desc(), F.col(self.user_col))
-        return (flat.withColumn("rank", F.row_number().over(w).cast("int"))
-                .where(F.col("rank") <= k)
-                .select(self.item_col, "rank", self.user_col, "score"))
+    def _exact_top(self, side: str, keys: DataFrame, k: int, seen: DataFrame | None = None,
+                   first_wants: list[int] | None = None) -> DataFrame:
+        """Top ``k`` per key by score descending, ties by smaller id, exactly.
+
+        ``side='items'``: keys are listener indexes, candidates artists;
+        ``side='users'``: the reverse. ``keys`` holds the key index and
+        ``_want``, how many candidates to ask MLlib for first; ``seen``
+        (key idx, candidate idx) pairs are removed before ranking.
+        ``first_wants`` lists the distinct first asks when the caller knows them.
+
+        MLlib scores key blocks against candidate blocks and keeps a bounded
+        top-n per key, so the key x candidate score matrix is never
+        materialised, but it breaks ties at the cut arbitrarily. A key's list
+        is accepted when MLlib returned every candidate, or when the last
+        returned score is below the k-th kept score (nothing unreturned can
+        tie into the list). Other keys are asked again for twice as many
+        candidates; float ties are rare, so this loop almost always ends at
+        once, and it ends by log2(candidates / k) rounds at most.
+        Dense indexes follow id order, so "smaller index" is "smaller id".
+        """
+        if side == "items":
+            key, other, n_other = _UIDX, _IIDX, self.items.count
+            ask = self.als.recommendForUserSubset
+        else:
+            key, other, n_other = _IIDX, _UIDX, self.users.count
+            ask = self.als.recommendForItemSubset
+        done = []
+        pending = keys.select(key, F.least(F.col("_want"), F.lit(n_other)).alias("_want"))
+        wants = [min(w, n_other) for w in first_wants] if first_wants else None
+        while True:
+            if wants is None:
+                wants = sorted(r[0] for r in pending.select("_want").distinct().collect())
+            recs = None
+            for w in wants:
+                part = (ask(pending.where(F.col("_want") == w).select(key), int(w))
+                        .withColumn("_want", F.lit(w)))
+                recs = part if recs is None else recs.unionByName(part)
+            # One MLlib pass per round: its candidates feed both the cut check
+            # and the ranking.
+            flat = (recs.select(key, "_want", F.explode("recommendations").alias("r"))
+                    .select(key, "_want", F.col(f"r.{other}").alias(other),
+                            F.col("r.rating").alias("score"))
+                    .persist(StorageLevel.MEMORY_AND_DISK))
+            returned = flat.groupBy(key, "_want").agg(F.count(F.lit(1)).alias("_returned"),
+                                                      F.min("score").alias("_last"))
+            kept = flat if seen is None else flat.join(seen, [key, other], "left_anti")
+            order = Window.partitionBy(key).orderBy(F.col("score").desc(), F.col(other))
+            ranked = (kept.withColumn("rank", F.row_number().over(order).cast("int"))
+                      .where(F.col("rank") <= k).select(key, other, "score", "rank")
+                      .persist(StorageLevel.MEMORY_AND_DISK))
+            cut = ranked.groupBy(key).agg(F.count(F.lit(1)).alias("_n_kept"),
+                                          F.min("score").alias("_kth"))
+            status = returned.join(cut, key, "left").withColumn(
+                "_exact",
+                (F.col("_returned") < F.col("_want")) | (F.col("_want") >= n_other)
+                | ((F.col("_n_kept") == k) & (F.col("_last") < F.col("_kth")))).persist()
+            # One job materialises this round and counts the keys left open.
+            n_open = status.agg(F.count_if(~F.col("_exact")).alias("n")).collect()[0]["n"]
+            flat.unpersist()
+            done.append(ranked.join(status.where("_exact").select(key), key, "left_semi"))
+            if not n_open:
+                break
+            pending = (status.where(~F.col("_exact"))
+                       .select(key, F.least(F.col("_want") * 2, F.lit(n_other)).alias("_want")))
+            wants = None
+        out = done[0]
+        for part in done[1:]:
+            out = out.unionByName(part)
+        return out.join(self.items.table, _IIDX).join(self.users.table, _UIDX)
 
     def top_items(self, k: int = 10) -> DataFrame:
-        """For every training listener, the ``k`` best-scored training artists.
-
-        MLlib scores listener blocks against artist blocks and keeps a
-        bounded top-k per listener inside each block pair, so the full
-        listener x artist score matrix is never materialised."""
-        return self._flatten_items(self.als.recommendForAllUsers(k), k)
+        """For every training listener, the ``k`` best-scored training artists
+        (score descending, ties by smaller artist id)."""
+        keys = self.users.table.select(_UIDX, F.lit(k + 1).alias("_want"))
+        top = self._exact_top("items", keys, k, first_wants=[k + 1])
+        return top.select(self.user_col, "rank", self.item_col, "score")
 
     def top_users(self, k: int = 10) -> DataFrame:
-        """For every training artist, the ``k`` best-scored training listeners."""
-        return self._flatten_users(self.als.recommendForAllItems(k), k)
+        """For every training artist, the ``k`` best-scored training listeners
+        (score descending, ties by smaller listener id)."""
+        keys = self.items.table.select(_IIDX, F.lit(k + 1).alias("_want"))
+        top = self._exact_top("users", keys, k, first_wants=[k + 1])
+        return top.select(self.item_col, "rank", self.user_col, "score")
 
     def top_users_for_items(self, items: DataFrame, k: int = 10) -> DataFrame:
-        """Top ``k`` listeners for the given artists (unknown ones skipped)."""
-        subset = items.select(self.item_col).distinct().join(self.items.table, self.item_col)
-        return self._flatten_users(self.als.recommendForItemSubset(subset.select(_IIDX), k), k)
+        """Top ``k`` listeners for the given artists (unknown ones skipped,
+        repeats counted once)."""
+        keys = (items.select(self.item_col).distinct().join(self.items.table, self.item_col)
+                .select(_IIDX, F.lit(k + 1).alias("_want")))
+        top = self._exact_top("users", keys, k, first_wants=[k + 1])
+        return top.select(self.item_col, "rank", self.user_col, "score")
 
     def top_unseen_items(self, seen: DataFrame, k: int = 10) -> DataFrame:
         """For every training listener, the ``k`` best-scored training artists
         that are not in ``seen`` (user, item) pairs.
 
-        Exact: a listener who has seen ``s`` candidate artists gets at least
-        ``k + s`` candidates from the model before the seen ones are removed.
-        Listeners are grouped by the power of four at or above ``s``, so each
-        group asks for at most ``k + 4s`` candidates; a listener with a long
-        history costs only that history, and the number of groups (one MLlib
-        top-k pass each) grows with log4 of the longest history.
+        A listener who has seen ``s`` candidate artists first asks for
+        ``k + 1`` plus the power of four at or above ``s``: enough to hold
+        ``k`` unseen artists plus one to check the cut, at most ``k + 1 + 4s``.
+        Listeners sharing that first ask form one MLlib top-k pass each, so
+        a long history costs only that history and the number of passes grows
+        with log4 of the longest history.
         """
         seen_train = (seen.select(self.user_col, self.item_col).distinct()
                       .join(self.users.table, self.user_col)
-                      .join(self.items.table, self.item_col))
+                      .join(self.items.table, self.item_col)
+                      .select(_UIDX, _IIDX))
         sizes = (self.users.table.join(
             seen_train.groupBy(_UIDX).agg(F.count(F.lit(1)).alias("_s")), _UIDX, "left")
-            .withColumn("_s", F.coalesce(F.col("_s"), F.lit(0)))
-            .withColumn("_cap", F.when(F.col("_s") == 0, F.lit(0))
-                        .otherwise(F.pow(F.lit(4), F.ceil(F.log(4.0, F.col("_s")) - 1e-9))
-                                   .cast("long"))))
-        caps = [r["_cap"] for r in sizes.select("_cap").distinct().collect()]
-        n_items = self.items.count
-        parts = []
-        for cap in sorted(caps):
-            users = sizes.where(F.col("_cap") == cap).select(_UIDX)
-            want = int(min(k + cap, n_items))
-            parts.append(self.als.recommendForUserSubset(users, want))
-        if not parts:
-            return self._flatten_items(self.als.recommendForAllUsers(k), k)
-        recs = parts[0]
-        for p in parts[1:]:
-            recs = recs.unionByName(p)
-        flat = (recs.select(_UIDX, F.explode("recommendations").alias("r"))
-                .select(_UIDX, F.col(f"r.{_IIDX}").alias(_IIDX), F.col("r.rating").alias("score"))
-                .join(seen_train.select(_UIDX, _IIDX), [_UIDX, _IIDX], "left_anti")
-                .join(self.items.table, _IIDX).join(self.users.table, _UIDX))
-        w = Window.partitionBy(self.user_col).orderBy(F.col("score").desc(), F.col(self.item_col))
-        return (flat.withColumn("rank", F.row_number().over(w).cast("int"))
-                .where(F.col("rank") <= k)
+            .withColumn("_s", F.coalesce(F.col("_s"), F.lit(0))))
+        cap = (F.when(F.col("_s") == 0, F.lit(0))
+               .otherwise(F.pow(F.lit(4), F.ceil(F.log(4.0, F.col("_s")) - 1e-9)).cast("long")))
+        keys = sizes.select(_UIDX, (F.lit(k + 1) + cap).alias("_want"))
+        return (self._exact_top("items", keys, k, seen=seen_train)
                 .select(self.user_col, "rank", self.item_col, "score"))
 
 

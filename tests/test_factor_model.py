@@ -164,3 +164,29 @@ def test_dev_rmse_matches_brute_force(spark, sf001, fitted):
     row = M.als_dev_rmse(spark, sf001).collect()[0]
     assert row["n_rows"] == len(errs)
     assert row["rmse"] == pytest.approx(float(np.sqrt(np.mean(errs))), rel=1e-5)
+
+
+def test_ties_at_the_cut_go_to_smaller_ids(spark):
+    """Made-up listeners and artists where artists 100..104 have identical
+    rating columns, so the model gives them identical factors and every
+    listener scores them equally; lists cut inside that tie must keep the
+    smaller ids."""
+    rows = [(u, i, 1 + (u * 3 + i) % 4) for u in range(30) for i in range(20) if (u + 2 * i) % 3 == 0]
+    rows += [(u, c, 2) for u in range(0, 30, 2) for c in range(100, 105)]
+    train = spark.createDataFrame(rows, "user_id long, artist_id long, scrobbles long")
+    model = fit_factor_model(train, rank=4, max_iter=3)
+    clones = {r["artist_id"]: tuple(r["features"]) for r in model.item_factors().collect()
+              if r["artist_id"] >= 100}
+    assert len(set(clones.values())) == 1
+    for k in (1, 3, 12, 22):
+        lists: dict = {}
+        for r in model.top_items(k).collect():
+            lists.setdefault(r["user_id"], []).append((r["rank"], r["artist_id"]))
+        for recs in lists.values():
+            ids = [a for _, a in sorted(recs)]
+            assert len(ids) == k
+            listed = sorted(a for a in ids if a >= 100)
+            assert listed == list(range(100, 100 + len(listed)))
+    subset = spark.createDataFrame([(5,), (100,)], "artist_id long")
+    for r in model.top_users_for_items(subset, 3).collect():
+        assert 1 <= r["rank"] <= 3
