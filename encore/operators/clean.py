@@ -58,13 +58,13 @@ def dropped_row_report(scrobbles: DataFrame) -> DataFrame:
     per_row = (scrobbles.groupBy("user_id", "artist_id", "scrobbles")
                .agg(F.count(F.lit(1)).alias("copies"))
                .withColumn("cause", cause))
+    def copies_of(name: str):
+        return F.sum(F.when(F.col("cause") == name, F.col("copies")).otherwise(0)).alias(name)
+
     return per_row.agg(
         F.sum("copies").alias("n_rows"),
-        F.sum(F.when(F.col("cause") == "null_user", F.col("copies")).otherwise(0)).alias("null_user"),
-        F.sum(F.when(F.col("cause") == "null_artist", F.col("copies")).otherwise(0)).alias("null_artist"),
-        F.sum(F.when(F.col("cause") == "null_scrobbles", F.col("copies")).otherwise(0)).alias("null_scrobbles"),
-        F.sum(F.when(F.col("cause") == "nonpositive_scrobbles", F.col("copies")).otherwise(0))
-        .alias("nonpositive_scrobbles"),
+        copies_of("null_user"), copies_of("null_artist"), copies_of("null_scrobbles"),
+        copies_of("nonpositive_scrobbles"),
         F.sum(F.when(F.col("cause") == "ok", F.col("copies") - 1).otherwise(0)).alias("repeats"),
         F.sum(F.when(F.col("cause") == "ok", 1).otherwise(0)).alias("kept"),
     )

@@ -35,11 +35,12 @@ def sampled_user_auc(positives: DataFrame, negatives: DataFrame, score: str = "s
     Returns one row per listener with at least one pair: n_pos, n_neg, wins,
     ties, pairs. NaN and null scores are dropped first.
     """
-    both = (positives.where(_usable(score)).select(user_col, F.col(score).cast("double").alias("_s"),
-                                                   F.lit(1).alias("_p"), F.lit(0).alias("_q"))
-            .unionByName(negatives.where(_usable(score))
-                         .select(user_col, F.col(score).cast("double").alias("_s"),
-                                 F.lit(0).alias("_p"), F.lit(1).alias("_q"))))
+    def side(rows: DataFrame, p: int) -> DataFrame:
+        return rows.where(_usable(score)).select(
+            user_col, F.col(score).cast("double").alias("_s"),
+            F.lit(p).alias("_p"), F.lit(1 - p).alias("_q"))
+
+    both = side(positives, 1).unionByName(side(negatives, 0))
     per_score = both.groupBy(user_col, "_s").agg(F.sum("_p").alias("_p"), F.sum("_q").alias("_q"))
     counted = running_total_within_groups(per_score, user_col, "_s", "_q", out_col="_below")
     return (counted.groupBy(user_col)
@@ -94,7 +95,8 @@ def full_catalogue_auc(positives: DataFrame, item_scores: DataFrame, catalogue:
     per_user = (counted.groupBy("_g")
                 .agg(F.sum("_p").cast("long").alias("n_pos"),
                      F.sum("_q").cast("long").alias("_n_mine"),
-                     F.sum(F.col("_p") * (F.col("_lt") - F.col("_mine_lt"))).cast("long").alias("wins"),
+                     F.sum(F.col("_p") * (F.col("_lt") - F.col("_mine_lt")))
+                     .cast("long").alias("wins"),
                      F.sum(F.col("_p") * (F.col("_eq") - F.col("_q"))).cast("long").alias("ties")))
     return (per_user.where(F.col("n_pos") > 0)
             .withColumn("n_neg", F.lit(n_cat) - F.col("_n_mine"))

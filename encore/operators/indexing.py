@@ -120,7 +120,8 @@ def running_total(df: DataFrame, order_col: str, value_col: str,
     if n_ranges == 1:
         sums = [{"_range": 0, "_s": 0}]
     else:
-        sums = ranged.groupBy("_range").agg(F.sum(value_col).alias("_s")).orderBy("_range").collect()
+        sums = (ranged.groupBy("_range").agg(F.sum(value_col).alias("_s"))
+                .orderBy("_range").collect())
     offsets, running = [], 0
     for r in sums:
         offsets.append((r["_range"], running))
@@ -166,8 +167,9 @@ def _split_hot_groups(df: DataFrame, key: str, sort_value: Column):
     ordinary = df.join(F.broadcast(hot_keys.select(key)), key, "left_anti")
     big = df.join(F.broadcast(hot_keys), key).withColumn("_rg_value", sort_value)
     probs = [i / MAX_RANGES for i in range(1, MAX_RANGES)]
-    quantiles = big.groupBy(key).agg(F.percentile_approx("_rg_value", probs, 10 * MAX_RANGES).alias("q"),
-                                     F.first("_rg_size").alias("n")).collect()
+    quantiles = big.groupBy(key).agg(
+        F.percentile_approx("_rg_value", probs, 10 * MAX_RANGES).alias("q"),
+        F.first("_rg_size").alias("n")).collect()
     bounds = []
     for r in quantiles:
         n_ranges = min(MAX_RANGES, max(1, -(-r["n"] // TARGET_ROWS_PER_RANGE)))
@@ -175,9 +177,11 @@ def _split_hot_groups(df: DataFrame, key: str, sort_value: Column):
         picks = sorted({r["q"][min(len(r["q"]) - 1, int(round(j * step)) - 1)]
                         for j in range(1, n_ranges)} - {None})
         bounds.append((r[key], [float(b) for b in picks]))
-    bounds_df = spark.createDataFrame(bounds, df.select(key).schema.add("_rg_bounds", ArrayType(DoubleType())))
+    bounds_df = spark.createDataFrame(
+        bounds, df.select(key).schema.add("_rg_bounds", ArrayType(DoubleType())))
+    below = F.filter(F.col("_rg_bounds"), lambda b: b <= F.col("_rg_value"))
     ranged = (big.join(F.broadcast(bounds_df), key)
-              .withColumn("_range", F.size(F.filter(F.col("_rg_bounds"), lambda b: b <= F.col("_rg_value"))))
+              .withColumn("_range", F.size(below))
               .drop("_rg_bounds", "_rg_value"))
     return ordinary, ranged
 
@@ -251,6 +255,7 @@ def running_total_within_groups(df: DataFrame, key: str, order_col: str, value_c
     w = (Window.partitionBy(key, "_range").orderBy(order_col)
          .rowsBetween(Window.unboundedPreceding, -1))
     summed = (ranged.join(F.broadcast(offsets), [key, "_range"])
-              .withColumn(out_col, F.col("_rg_offset") + F.coalesce(F.sum(value_col).over(w), F.lit(0))))
+              .withColumn(out_col, F.col("_rg_offset")
+                          + F.coalesce(F.sum(value_col).over(w), F.lit(0))))
     out = windowed(ordinary)
     return out.unionByName(summed.select(*out.columns))

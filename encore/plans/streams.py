@@ -48,7 +48,8 @@ def stream_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and last play time per (listener, artist) from the stream."""
     job = _job(spark, "play-counts")
     S.play_counts(_events(spark, data_dir), job)
-    return read_keyed(spark, job.table_dir).select("user_id", "artist_id", "plays", "last_played_at")
+    return (read_keyed(spark, job.table_dir)
+            .select("user_id", "artist_id", "plays", "last_played_at"))
 
 
 _VALID_SQL = """

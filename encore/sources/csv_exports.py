@@ -91,7 +91,8 @@ def parsed_rows(classified: DataFrame, fmt: ExportFormat) -> DataFrame:
     """The parsed lines as typed rows, keyed by file and line number."""
     cast = {"user_id": "long", "artist_id": "long", "scrobbles": "long", "artist_name": "string"}
     return (classified.where(F.col("outcome") == "parsed")
-            .select("file_name", "line_no", *[F.col(c).cast(cast[c]).alias(c) for c in fmt.columns]))
+            .select("file_name", "line_no",
+                    *[F.col(c).cast(cast[c]).alias(c) for c in fmt.columns]))
 
 
 def quarantined_rows(classified: DataFrame) -> DataFrame:
