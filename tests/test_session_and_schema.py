@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 import pytest
 
 from encore.session import new_work_dir, shared_dir
@@ -9,11 +11,11 @@ from encore.sources.tables import SCROBBLE_SCHEMA, conform
 
 
 def test_shared_dir_comes_from_the_session(spark):
-    root = shared_dir(spark)
+    root = urlparse(shared_dir(spark)).path
     assert root
-    assert spark.sparkContext.getCheckpointDir().startswith(root)
+    assert urlparse(spark.sparkContext.getCheckpointDir()).path.startswith(root)
     a, b = new_work_dir(spark, "x"), new_work_dir(spark, "x")
-    assert a != b and a.startswith(root)
+    assert a != b and urlparse(a).path.startswith(root)
 
 
 def test_conform_casts_compatible_types(spark):
