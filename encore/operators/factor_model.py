@@ -6,8 +6,8 @@ accepts only 32-bit ids, and listener or artist ids here are 64-bit, so both
 sides are first numbered densely (``encore.operators.indexing``), the model is
 fitted on the indexes, and every output is mapped back to the original ids.
 
-Block counts are pinned so that a fixed seed gives the same factors on
-every run of the same cluster size.
+Block counts follow the cluster's parallelism (at least 10), so a fixed seed
+gives the same factors on every run of the same cluster size.
 """
 
 from __future__ import annotations
@@ -208,13 +208,18 @@ def index_model_ids(train: DataFrame, user_col: str = "user_id",
 def fit_factor_model(train: DataFrame, rank: int = 10, max_iter: int = 5,
                      reg_param: float = 0.01, alpha: float = 1.0, seed: int = 42,
                      user_col: str = "user_id", item_col: str = "artist_id",
-                     rating_col: str = "scrobbles", num_blocks: int = 10,
+                     rating_col: str = "scrobbles", num_blocks: int | None = None,
                      indexes: tuple[DenseIndex, DenseIndex] | None = None) -> FactorModel:
     """Fit implicit ALS on ``train`` (user, item, count) rows.
 
     ``indexes`` lets several fits on the same training set share one pair
-    of id maps (as a grid search does).
+    of id maps (as a grid search does). ``num_blocks`` (listener and artist
+    blocks, so the tasks of each iteration) defaults to the cluster's
+    parallelism, at least 10: enough tasks to use the cluster, and the same
+    factors for the same seed on every run of the same cluster size.
     """
+    if num_blocks is None:
+        num_blocks = max(10, train.sparkSession.sparkContext.defaultParallelism)
     rows = train.select(user_col, item_col, rating_col).persist(StorageLevel.MEMORY_AND_DISK)
     users, items = indexes or index_model_ids(rows, user_col, item_col)
     data = (rows.join(users.table, user_col).join(items.table, item_col)
