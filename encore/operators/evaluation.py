@@ -132,12 +132,16 @@ def mean_auc(per_user: DataFrame, mode: str = "fraction", tie_credit: float = 0.
 
 
 def normalised_label(rows: DataFrame, by: list[str], weight_col: str = "scrobbles",
-                     label_col: str = "label") -> DataFrame:
+                     label_col: str = "label", max_weight: int | None = None) -> DataFrame:
     """Add ``label`` = count / (largest count in the same ``by`` group) as float.
 
     The maximum is a grouped aggregate joined back on the group key; with
     few groups (splits) adaptive execution broadcasts it by measured size.
+    ``max_weight`` divides by one fixed maximum instead (for example the
+    largest count of all data), so labels of different splits compare.
     """
+    if max_weight is not None:
+        return rows.withColumn(label_col, (F.col(weight_col) / F.lit(max_weight)).cast("float"))
     maxima = rows.groupBy(*by).agg(F.max(weight_col).alias("_max"))
     return (rows.join(maxima, by)
             .withColumn(label_col, (F.col(weight_col) / F.col("_max")).cast("float"))

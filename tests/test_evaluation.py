@@ -121,3 +121,13 @@ def test_grid_order():
         (20, 20.0, 0.1, 7), (20, 20.0, 0.1, 10)]
     assert trials[-1] == {"rank": 50, "alpha": 30.0, "reg_param": 1.0, "max_iter": 10}
     assert math.prod(len(v) for v in DEFAULT_GRID.values()) == 16
+
+
+def test_label_with_fixed_maximum(spark):
+    rows = spark.createDataFrame([(1, 10, "dev"), (2, 5, "test")],
+                                 "user_id long, scrobbles long, split string")
+    per_split = {r["user_id"]: r["label"] for r in ev.normalised_label(rows, ["split"]).collect()}
+    fixed = {r["user_id"]: r["label"]
+             for r in ev.normalised_label(rows, ["split"], max_weight=20).collect()}
+    assert per_split == {1: 1.0, 2: 1.0}
+    assert fixed == {1: 0.5, 2: 0.25}
