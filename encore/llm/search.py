@@ -102,7 +102,7 @@ class PostingList:
         """Highest score of the block that would hold ``doc``, and the first document after it."""
         block = bisect_left(self.docs, doc, self.at) // LIST_BLOCK
         last = min((block + 1) * LIST_BLOCK, len(self.docs)) - 1
-        return self.block_max[block], self.docs[last] + 1
+        return self.block_max[block], min(self.docs[last] + 1, _END)
 
 
 def top_documents(lists: list[PostingList], k: int) -> list[tuple[float, int]]:

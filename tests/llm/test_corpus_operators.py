@@ -199,6 +199,19 @@ def test_search_matches_full_scoring(spark):
         assert [(rank, doc) for rank, doc, _ in sorted(found.get(query, []))] == expected
 
 
+def test_wand_matches_full_scoring_on_long_lists():
+    rng = random.Random(14)
+    for _ in range(200):
+        lists = [{doc: rng.choice([0.5, 1.0, rng.random() ** 4 * 9]) for doc in rng.sample(range(900), rng.randint(1, 500))}
+                 for _ in range(rng.randint(1, 6))]
+        scores = Counter()
+        for postings in lists:
+            scores.update(postings)
+        expected = sorted(scores, key=lambda doc: (-round(scores[doc], 9), doc))[:7]
+        found = search.top_documents([search.PostingList(sorted(postings.items())) for postings in lists], 7)
+        assert [-doc for _, doc in sorted(found, key=lambda x: (-round(x[0], 9), -x[1]))] == expected
+
+
 def test_repeated_passages(spark):
     rng = random.Random(7)
     shared = prose(rng, 60)
