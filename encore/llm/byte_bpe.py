@@ -16,7 +16,6 @@ from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
@@ -27,7 +26,7 @@ from encore.llm.texts import column_function
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Results of short pieces are kept, so a frequent piece is worked out once.
-MEMO_PIECES = 250_000
+MEMO_PIECES = 200_000
 MEMO_CHARS = 40
 
 
@@ -136,7 +135,8 @@ def encoder(rank_file: Broadcast, pattern: str = SPLIT):
         for text in texts:
             ids.extend(own.encode(text.as_py() or ""))
             ends.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32) if ids else [], pa.int32()))
+        flat = pa.Array.from_buffers(pa.int32(), len(ids), [None, pa.py_buffer(ids)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
 
     return column_function(encode, "array<int>")
 

@@ -9,10 +9,8 @@ Spark counts the pieces expected in each language, over all segmentations.
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +23,16 @@ from encore.llm.byte_bpe import read_ranks
 from encore.llm.texts import column_function, map_batches, share
 
 UNKNOWN = "und"
-SAMPLE_ROWS = 4000  # labelled texts to learn from, in each language
+SAMPLE_ROWS = 1000  # labelled texts to learn from, in each language
 ROUNDS = 2
+LONGEST = 12  # characters of a piece
+SPAN = 24  # longer words are scored in spans of this length
+SLICE_CHARS = 4_000_000  # texts scored together, so their distinct words are worked out once
+WORDS = 10_000  # worked out at a time
 _LETTERS = regex.compile(r"\p{L}+")
 _FLOOR = 1e-7  # a character that no piece covers
-_TABLE = 1 << 18
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_FILTER_BITS = 18
 
 
 def pieces(rank_file: bytes) -> list[str]:
@@ -37,74 +40,125 @@ def pieces(rank_file: bytes) -> list[str]:
     found = set()
     for token in read_ranks(rank_file):
         piece = token.decode("utf-8", "ignore")
-        if piece.encode() == token and piece.lstrip(" ").isalpha() and piece == piece.lower():
+        if piece.encode() == token and piece.lstrip(" ").isalpha() and piece == piece.lower() and len(piece) <= LONGEST:
             found.add(piece)
     return sorted(found)
 
 
-class PieceModel:
-    """Piece probabilities: ``weights[piece]`` has one number per language."""
-
-    def __init__(self, languages: list[str], weights: dict[str, list[float]]):
-        self.languages, self.weights = languages, weights
-        self.longest = max(map(len, weights), default=1)
-
-    def forward(self, word: str) -> tuple[list[list[float]], list[tuple[int, int, list[float]]]]:
-        """Summed probability of each prefix, and the pieces used: (start, end, weights)."""
-        n, weights = len(word), self.weights
-        total = [[1.0] * len(self.languages)] + [[0.0] * len(self.languages) for _ in range(n)]
-        used = []
-        for i in range(n):
-            here = total[i]
-            for j in range(i + 1, min(n, i + self.longest) + 1):
-                w = weights.get(word[i:j])
-                if w is None:
-                    if j > i + 1:
-                        continue
-                    w = [_FLOOR] * len(here)
-                total[j] = [t + h * p for t, h, p in zip(total[j], here, w, strict=True)]
-                used.append((i, j, w))
-        return total, used
-
-    def log_probability(self, word: str) -> list[float]:
-        """Log of the summed probability of all segmentations, in each language."""
-        logs = np.zeros(len(self.languages))
-        for i in range(0, len(word), 32):  # keeps the products of long words above zero
-            logs += np.log(np.maximum(self.forward(word[i:i + 32])[0][-1], 1e-300))
-        return logs
-
-    def expected_pieces(self, word: str, language: int) -> Iterator[tuple[str, float]]:
-        """How often each piece is expected in ``word``, over all segmentations."""
-        total, used = self.forward(word)
-        after = [0.0] * len(word) + [1.0]
-        for i, j, w in reversed(used):
-            after[i] += w[language] * after[j]
-        for i, j, w in used:
-            yield word[i:j], total[i][language] * w[language] * after[j] / total[-1][language]
-
+def _codes(words: list[str]) -> np.ndarray:
+    """Code points, one row per word, filled up with zeros."""
+    width = max(map(len, words), default=1)
+    return np.array(words, f"<U{width}").view(np.uint32).reshape(len(words), width).astype(np.uint64)
 
-def _words(text: str) -> list[str]:
-    return [f" {word}" for word in _LETTERS.findall(text.lower())]
 
+class PieceModel:
+    """Piece probabilities: ``weights`` has a row per piece and one for other characters,
+    and a column per language."""
+
+    def __init__(self, languages: list[str], vocabulary: list[str], weights: np.ndarray):
+        self.languages, self.vocabulary = languages, vocabulary
+        self.weights = np.vstack((weights, np.full(len(languages), _FLOOR)))
+        hashes = np.zeros(len(vocabulary), np.uint64)
+        codes = _codes(vocabulary)
+        for k in range(codes.shape[1] if vocabulary else 0):
+            hashes = np.where(codes[:, k] > 0, (hashes + codes[:, k]) * _BASE, hashes)
+        self.order = np.argsort(hashes)
+        self.hashes = hashes[self.order]
+        self.seen = np.zeros(1 << _FILTER_BITS, bool)
+        self.seen[(hashes >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)] = True
+
+    def cuts(self, codes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Pieces found in all words at once: (start, end, words, pieces), by start."""
+        width = codes.shape[1]
+        for i in range(width):
+            h = np.zeros(len(codes), np.uint64)
+            for j in range(i + 1, min(width, i + LONGEST) + 1):
+                h = (h + codes[:, j - 1]) * _BASE
+                rows = np.flatnonzero(self.seen[(h >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)] & (codes[:, j - 1] > 0))
+                slot = np.minimum(np.searchsorted(self.hashes, h[rows]), len(self.hashes) - 1)
+                known = self.hashes[slot] == h[rows]
+                rows, piece = rows[known], self.order[slot[known]]
+                if j == i + 1:
+                    other = codes[:, i] > 0
+                    other[rows] = False
+                    other = np.flatnonzero(other)
+                    rows = np.concatenate((rows, other))
+                    piece = np.concatenate((piece, np.full(len(other), len(self.weights) - 1)))
+                yield i, j, rows, piece
+
+    def forward(self, codes: np.ndarray) -> np.ndarray:
+        """Probability of each word's first characters, summed over all ways to cut them:
+        (length, word, language)."""
+        total = np.zeros((codes.shape[1] + 1, len(codes), len(self.languages)))
+        total[0] = 1
+        for i, j, rows, piece in self.cuts(codes):
+            total[j, rows] += total[i, rows] * self.weights[piece]
+        return total
+
+    def log_probabilities(self, words: list[str]) -> np.ndarray:
+        """Log of each word's probability in each language."""
+        spans, owner = [], []
+        for at, word in enumerate(words):
+            for i in range(0, len(word), SPAN):
+                spans.append(word[i:i + SPAN])
+                owner.append(at)
+        lengths = np.fromiter(map(len, spans), np.int64, len(spans))
+        logs = np.zeros((len(words), len(self.languages)))
+        for low in range(0, SPAN, 6):  # words of like length together
+            alike = np.flatnonzero((lengths > low) & (lengths <= low + 6))
+            for i in range(0, len(alike), WORDS):
+                chosen = alike[i:i + WORDS]
+                total = self.forward(_codes([spans[k] for k in chosen.tolist()]))
+                found = total[lengths[chosen], np.arange(len(chosen))]
+                np.add.at(logs, np.array(owner)[chosen], np.log(np.maximum(found, 1e-300)))
+        return logs
 
-def _count_pieces(model: Broadcast):
+    def expected_pieces(self, words: list[str], times: np.ndarray, language: int) -> np.ndarray:
+        """How often each piece is expected in the words, over all ways to cut them."""
+        codes = _codes([word[:SPAN] for word in words])
+        lengths, total = (codes > 0).sum(axis=1), self.forward(codes)[:, :, language]
+        every, weights = np.arange(len(words)), self.weights[:, language]
+        after = np.zeros_like(total)
+        after[lengths, every] = 1
+        counts = np.zeros(len(self.weights))
+        for i, j, rows, piece in reversed(list(self.cuts(codes))):
+            onward = weights[piece] * after[j, rows]
+            after[i, rows] += onward
+            np.add.at(counts, piece, times[rows] * total[i, rows] * onward / total[lengths[rows], rows])
+        return counts[:-1]
+
+    def classify(self, texts: list[str]) -> list[tuple[str, float]]:
+        """Language and its share of the likelihood, for each text."""
+        words: dict[str, int] = {}
+        found = [[words.setdefault(w, len(words)) for w in _LETTERS.findall(text.lower())] for text in texts]
+        table = self.log_probabilities([f" {word}" for word in words])
+        results = []
+        for places in found:
+            if not places or not self.languages:
+                results.append((UNKNOWN, 0.0))
+                continue
+            logs = table[places].sum(axis=0)
+            best = int(np.argmax(logs))
+            results.append((self.languages[best], float(1 / np.exp(logs - logs[best]).sum())))
+        return results
+
+
+def _count_pieces(shared: Broadcast):
     """Expected piece counts of a partition's labelled texts, by language."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
         for batch in batches:
             words: dict[str, Counter] = {}
             for text, lang in zip(*batch.columns, strict=True):
-                words.setdefault(lang.as_py(), Counter()).update(_words(text.as_py()))
-            counts: Counter = Counter()
+                words.setdefault(lang.as_py(), Counter()).update(_LETTERS.findall(text.as_py().lower()))
             for lang, found in words.items():
-                at = model.value.languages.index(lang)
-                for word, n in found.items():
-                    for piece, expected in model.value.expected_pieces(word[:32], at):
-                        counts[lang, piece] += n * expected
-            yield pa.record_batch({
-                "lang": pa.array([lang for lang, _ in counts], pa.string()),
-                "piece": pa.array([piece for _, piece in counts], pa.string()),
-                "n": pa.array(counts.values(), pa.float64())})
+                every, times = [f" {word}" for word in found], np.fromiter(found.values(), np.float64)
+                for i in range(0, len(every), WORDS):
+                    counts = model.expected_pieces(every[i:i + WORDS], times[i:i + WORDS], model.languages.index(lang))
+                    seen = np.flatnonzero(counts)
+                    yield pa.record_batch({"lang": pa.array([lang] * len(seen), pa.string()),
+                                           "piece": pa.array(seen), "n": pa.array(counts[seen])})
 
     return run
 
@@ -121,56 +175,21 @@ def learn_languages(labelled: DataFrame, rank_file: bytes, text: str = "text", l
     sizes = dict(rows.groupBy("lang").count().collect())
     languages = sorted(sizes)
     if not languages:
-        return PieceModel([], {})
+        return PieceModel([], [], np.zeros((0, 0)))
     share_of = F.create_map(*(F.lit(x) for k in languages for x in (k, min(1.0, sample_rows / sizes[k]))))
     sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share_of[F.col("lang")] * (1 << 20))
     vocabulary = pieces(rank_file)
-    model = PieceModel(languages, dict.fromkeys(vocabulary, [1 / len(vocabulary)] * len(languages)))
+    model = PieceModel(languages, vocabulary, np.full((len(vocabulary), len(languages)), 1 / len(vocabulary)))
     for _ in range(rounds):
-        shared = share(labelled.sparkSession, model)
-        counts = (map_batches(sample, _count_pieces(shared), "lang string, piece string, n double")
+        counts = (map_batches(sample, _count_pieces(share(labelled.sparkSession, model)), "lang string, piece long, n double")
                   .groupBy("lang", "piece").agg(F.sum("n").alias("n")).collect())
-        found = {(row.lang, row.piece): row.n for row in counts}
-        totals = [sum(n for (k, _), n in found.items() if k == language) for language in languages]
-        model = PieceModel(languages, {
-            piece: [(found.get((language, piece), 0.0) + 0.1) / (total + 0.1 * len(vocabulary))
-                    for language, total in zip(languages, totals, strict=True)]
-            for piece in vocabulary})
+        weights = np.full((len(vocabulary), len(languages)), 0.1)
+        for row in counts:
+            weights[row.piece, languages.index(row.lang)] += row.n
+        model = PieceModel(languages, vocabulary, weights / weights.sum(axis=0))
     return model
 
 
-class _WordScores(dict):
-    """Row of each word in a table of log probabilities, computed when first asked for."""
-
-    def __init__(self, model: PieceModel):
-        super().__init__()
-        self.model = model
-        self.table = np.zeros((_TABLE, len(model.languages)))
-
-    def __missing__(self, word: str) -> int:
-        self.table[len(self)] = self.model.log_probability(f" {word}")
-        self[word] = row = len(self)
-        return row
-
-    def score(self, text: str) -> tuple[str, float]:
-        words = _LETTERS.findall(text.lower())
-        if not words or not self.model.languages:
-            return UNKNOWN, 0.0
-        logs = np.zeros(len(self.model.languages))
-        for i in range(0, len(words), _TABLE // 2):
-            part = words[i:i + _TABLE // 2]
-            if len(self) + len(part) > _TABLE:
-                self.clear()
-            logs += self.table[np.fromiter(map(self.__getitem__, part), np.int64, len(part))].sum(axis=0)
-        best = int(np.argmax(logs))
-        return self.model.languages[best], 1.0 / math.fsum(np.exp(logs - logs[best]))
-
-
-@lru_cache(maxsize=1)
-def _scorer(model: Broadcast) -> _WordScores:
-    return _WordScores(model.value)
-
-
 def add_language(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``lang_score`` (replaced if present).
 
@@ -181,8 +200,14 @@ def add_language(docs: DataFrame, model: PieceModel, text: str = "text") -> Data
     shared = share(docs.sparkSession, model)
 
     def predict(texts: pa.Array) -> pa.Array:
-        scorer = _scorer(shared)
-        found = [scorer.score(t.as_py() or "") for t in texts]
+        found, part, size = [], [], 0
+        for text in texts:
+            part.append(text.as_py() or "")
+            size += len(part[-1])
+            if size > SLICE_CHARS:
+                found += shared.value.classify(part)
+                part, size = [], 0
+        found += shared.value.classify(part)
         return pa.StructArray.from_arrays(
             [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())], ["lang", "score"])
 

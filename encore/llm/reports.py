@@ -49,7 +49,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = share(spark, tokenizer_file(RANKS))
     ids = byte_bpe.add_token_ids(_documents(spark, data_dir).select("doc_id", "text"), ranks)
     return ids.select("doc_id", "n_tokens", byte_bpe.ids_digest(F.col("token_ids")).alias("ids_sha256"),
-                      F.sha2(byte_bpe.decoder(ranks)("token_ids"), 256).alias("decoded_sha256"))
+                      F.sha2(byte_bpe.decoder(ranks)(F.col("token_ids")), 256).alias("decoded_sha256"))
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

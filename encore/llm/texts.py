@@ -30,7 +30,9 @@ def column_function(fn: Callable, returns: str) -> Callable[..., Column]:
     """A column function from ``fn``, which maps Arrow arrays to one as long."""
     spark = SparkSession.active()
     _send_package(spark.sparkContext.applicationId, spark)
-    return arrow_udf(fn, returns)
+    # Spark may repeat a deterministic function for every use of its result, in
+    # filters and in other functions; these are too costly for that.
+    return arrow_udf(fn, returns).asNondeterministic()
 
 
 def map_batches(rows: DataFrame, fn: Callable, schema: str) -> DataFrame:

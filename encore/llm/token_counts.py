@@ -29,7 +29,7 @@ from encore.llm.byte_bpe import SPLIT, Memo
 from encore.llm.texts import column_function
 
 CHUNK_CHARS = 1 << 16
-MAX_STATES = 500_000
+MAX_STATES = 100_000
 
 
 def byte_letters() -> dict[str, int]:

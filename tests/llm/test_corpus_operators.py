@@ -127,7 +127,7 @@ def test_bpe_matches_library_and_decodes(spark):
     texts = ODD + ["".join(rng.choices("ab'sdt \n019é漢🙂\x85\x1c.!A", k=rng.randrange(80))) for _ in range(300)]
     ranks = share(spark, file)
     ids = byte_bpe.add_token_ids(table(spark, texts), ranks)
-    for row in ids.withColumn("back", byte_bpe.decoder(ranks)("token_ids")).collect():
+    for row in ids.withColumn("back", byte_bpe.decoder(ranks)(F.col("token_ids"))).collect():
         assert row.token_ids == library.encode_ordinary(texts[row.doc_id] or "")
         assert row.n_tokens == len(row.token_ids)
         assert bytes(row.back).decode() == (texts[row.doc_id] or "")
