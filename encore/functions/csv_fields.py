@@ -27,7 +27,7 @@ BYTE_ORDER_MARK = "﻿"
 
 def strip_line(line: Column, first_line: Column) -> Column:
     """Drop one trailing carriage return, and a leading byte-order mark on line 1."""
-    no_cr = F.regexp_replace(line, "\r$", "")
+    no_cr = F.regexp_replace(line, r"\r\z", "")
     return F.when(first_line, F.regexp_replace(no_cr, f"^{BYTE_ORDER_MARK}", "")).otherwise(no_cr)
 
 

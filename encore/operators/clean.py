@@ -12,7 +12,7 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.ranking import top_k
@@ -44,6 +44,11 @@ def clean_interactions(scrobbles: DataFrame, user_col: str = "user_id",
             .select(user_col, item_col, weight_col).distinct())
 
 
+def total(values: Column | str) -> Column:
+    """Sum of whole numbers; 0 if there are no rows."""
+    return F.coalesce(F.sum(values), F.lit(0)).cast("long")
+
+
 def dropped_row_report(scrobbles: DataFrame) -> DataFrame:
     """One row counting input rows by what happens to them in cleaning.
 
@@ -59,14 +64,14 @@ def dropped_row_report(scrobbles: DataFrame) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("copies"))
                .withColumn("cause", cause))
     def copies_of(name: str):
-        return F.sum(F.when(F.col("cause") == name, F.col("copies")).otherwise(0)).alias(name)
+        return total(F.when(F.col("cause") == name, F.col("copies")).otherwise(0)).alias(name)
 
     return per_row.agg(
-        F.sum("copies").alias("n_rows"),
+        total("copies").alias("n_rows"),
         copies_of("null_user"), copies_of("null_artist"), copies_of("null_scrobbles"),
         copies_of("nonpositive_scrobbles"),
-        F.sum(F.when(F.col("cause") == "ok", F.col("copies") - 1).otherwise(0)).alias("repeats"),
-        F.sum(F.when(F.col("cause") == "ok", 1).otherwise(0)).alias("kept"),
+        total(F.when(F.col("cause") == "ok", F.col("copies") - 1).otherwise(0)).alias("repeats"),
+        total(F.when(F.col("cause") == "ok", 1).otherwise(0)).alias("kept"),
     )
 
 
@@ -123,12 +128,12 @@ def profile_scrobbles(scrobbles: DataFrame) -> DataFrame:
         return (F.col(c) < INT32_MIN) | (F.col(c) > INT32_MAX)
 
     def copies_where(cond):
-        return F.sum(F.when(cond, F.col("copies")).otherwise(0)).cast("long")
+        return total(F.when(cond, F.col("copies")).otherwise(0))
 
     rows = scrobbles.groupBy("user_id", "artist_id", "scrobbles").agg(
         F.count(F.lit(1)).alias("copies"))
     return rows.agg(
-        F.sum("copies").cast("long").alias("n_rows"),
+        total("copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct_rows"),
         # count(DISTINCT struct(x)) keeps null as a value, unlike count(DISTINCT x).
         F.countDistinct(F.struct("user_id")).alias("n_users"),
@@ -158,12 +163,12 @@ def profile_artists(artists: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("artist_name").isNull(), F.col("copies")).otherwise(0)).alias("n_null"),
         F.sum(F.when(F.col("artist_name") == "", F.col("copies")).otherwise(0)).alias("n_empty"))
     return per_id.agg(
-        F.sum("n_rows").cast("long").alias("n_rows"),
-        F.sum("n_distinct_rows").cast("long").alias("n_distinct_rows"),
+        total("n_rows").alias("n_rows"),
+        total("n_distinct_rows").alias("n_distinct_rows"),
         F.count(F.lit(1)).alias("n_ids"),
         F.count_if(F.col("n_names") >= 2).alias("n_ids_several_names"),
-        F.sum("n_null").cast("long").alias("n_null_names"),
-        F.sum("n_empty").cast("long").alias("n_empty_names"),
+        total("n_null").alias("n_null_names"),
+        total("n_empty").alias("n_empty_names"),
         F.min("artist_id").alias("min_id"), F.max("artist_id").alias("max_id"),
     ).withColumn("ids_unique", F.col("n_ids") == F.col("n_rows"))
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from encore.operators.indexing import DenseIndex, dense_index
 
+IDS_PER_BLOCK = 100_000  # listeners or artists in one block of a fit
 INITIAL_PARAMS = {"rank": 10, "max_iter": 5, "reg_param": 0.01, "alpha": 1.0}
 _UIDX, _IIDX = "_uidx", "_iidx"
 
@@ -205,6 +206,11 @@ def index_model_ids(train: DataFrame, user_col: str = "user_id",
     return users, items
 
 
+def blocks_for(n_ids: int) -> int:
+    """Blocks of a factor model with this many listeners or artists."""
+    return max(10, -(-n_ids // IDS_PER_BLOCK))
+
+
 def fit_factor_model(train: DataFrame, rank: int = 10, max_iter: int = 5,
                      reg_param: float = 0.01, alpha: float = 1.0, seed: int = 42,
                      user_col: str = "user_id", item_col: str = "artist_id",
@@ -214,14 +220,13 @@ def fit_factor_model(train: DataFrame, rank: int = 10, max_iter: int = 5,
 
     ``indexes`` lets several fits on the same training set share one pair
     of id maps (as a grid search does). ``num_blocks`` (listener and artist
-    blocks, so the tasks of each iteration) defaults to the cluster's
-    parallelism, at least 10: enough tasks to use the cluster, and the same
-    factors for the same seed on every run of the same cluster size.
+    blocks, so the tasks of each iteration) follows the number of ids. The
+    blocks decide the random start, so the same rows and seed give the same
+    factors on a cluster of any size.
     """
-    if num_blocks is None:
-        num_blocks = max(10, train.sparkSession.sparkContext.defaultParallelism)
     rows = train.select(user_col, item_col, rating_col).persist(StorageLevel.MEMORY_AND_DISK)
     users, items = indexes or index_model_ids(rows, user_col, item_col)
+    num_blocks = num_blocks or blocks_for(max(users.count, items.count))
     data = (rows.join(users.table, user_col).join(items.table, item_col)
             .select(_UIDX, _IIDX, F.col(rating_col).cast("float").alias("_r")))
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, alpha=alpha,
@@ -233,5 +238,5 @@ def fit_factor_model(train: DataFrame, rank: int = 10, max_iter: int = 5,
     finally:
         rows.unpersist()
     params = {"rank": rank, "max_iter": max_iter, "reg_param": reg_param, "alpha": alpha,
-              "seed": seed}
+              "seed": seed, "num_blocks": num_blocks}
     return FactorModel(model, users, items, params, user_col, item_col)

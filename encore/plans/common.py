@@ -50,14 +50,15 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def splits(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Clean interactions with their 'train' / 'dev' / 'test' split.
 
-    Rows are hash-partitioned by listener once, before the distinct, so
-    the distinct and the per-listener window need no further shuffle.
+    The clean rows are kept first, since ranking hot listeners reads them more
+    than once. The distinct spreads by whole row, so a listener with very many
+    rows is not gathered in one task.
     Persisted (memory, spilling to disk): model fitting, scoring, sampling
     and evaluation all read it. Spark matches cached plans, so calling this
     again for the same folder reuses the same cached rows.
     """
-    by_user = read_scrobbles(spark, data_dir).repartition("user_id")
-    return (split_per_user(clean_interactions(by_user), seed=seed)
+    rows = clean(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    return (split_per_user(rows, seed=seed)
             .persist(StorageLevel.MEMORY_AND_DISK))
 
 

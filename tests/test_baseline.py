@@ -60,12 +60,9 @@ FROM need n
 def test_negative_samples_counts_and_exclusions(spark, sf001):
     neg = B.negative_samples(spark, sf001)
     rows = _check_negatives(neg, sf001, NEED_SQL.format(excl="clean"))
-    _, played = duckdb_rows(sf001, "SELECT DISTINCT user_id, artist_id FROM scrobble_counts "
-                                   "WHERE artist_id IS NOT NULL")
     _, cat = duckdb_rows(sf001, "SELECT DISTINCT artist_id FROM artists")
-    played, cat = set(played), {c for (c,) in cat}
+    cat = {c for (c,) in cat}
     assert all(a in cat for _, a in rows)
-    assert not any((u, a) in played for u, a in rows if (u, a) in played and False)
     clean_played = set(duckdb_rows(sf001, "SELECT DISTINCT user_id, artist_id FROM scrobble_counts "
                                           "WHERE scrobbles > 0 AND artist_id IS NOT NULL")[1])
     assert not (set(rows) & clean_played)
