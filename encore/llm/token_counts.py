@@ -16,6 +16,7 @@ Two transducers are compiled from a byte-level BPE tokenizer:
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -25,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.byte_bpe import SPLIT, Memo
+from encore.llm.byte_bpe import MEMO_CHARS, MEMO_PIECES, SPLIT
 from encore.llm.texts import column_function
 
 CHUNK_CHARS = 1 << 16
@@ -118,6 +119,29 @@ class WordTransducer:
         return counts[-1]
 
 
+class Memo(dict):
+    """Results by piece, computed when first asked for.
+
+    Holds two generations of MEMO_PIECES: when the young one is full it becomes
+    the old one, from which pieces still in use are taken over.
+    """
+
+    def __init__(self, compute: Callable):
+        super().__init__()
+        self.compute, self.old = compute, {}
+
+    def __missing__(self, piece: str):
+        result = self.old.get(piece)
+        if result is None:
+            result = self.compute(piece)
+        if len(piece) <= MEMO_CHARS:
+            if len(self) >= MEMO_PIECES:
+                self.old = dict(self)
+                self.clear()
+            self[piece] = result
+        return result
+
+
 class ChunkMap(NamedTuple):
     """What a chunk does to the state: it ends the word before it with ``head``,
     counts ``inner`` tokens and leaves ``tail``. Without a border inside, the
