@@ -16,7 +16,9 @@ from encore.operators.clean import clean_interactions
 from encore.session import new_work_dir
 from encore.sources.tables import read_scrobbles, table_path
 from encore.streaming import listen_log as S
-from encore.streaming.upsert import read_keyed
+
+
+LISTENER_DAY = ["artist_id", "day", "user_id"]
 
 
 def _job(spark: SparkSession, purpose: str) -> S.StreamJob:
@@ -31,10 +33,10 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per event id, the first-received copy, as streamed."""
+    """One row per event id, the earliest-received copy, from the stream."""
     job = _job(spark, "dedup-events")
     S.dedup_events(_events(spark, data_dir), job)
-    return spark.read.parquet(job.table_dir)
+    return S.read_events(spark, job)
 
 
 STREAM_DEDUP_EVENTS_SQL = """
@@ -47,9 +49,8 @@ WHERE r = 1
 def stream_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and last play time per (listener, artist) from the stream."""
     job = _job(spark, "play-counts")
-    S.play_counts(_events(spark, data_dir), job)
-    return (read_keyed(spark, job.table_dir)
-            .select("user_id", "artist_id", "plays", "last_played_at"))
+    S.count_plays(_events(spark, data_dir), job, ["user_id", "artist_id"])
+    return S.read_plays(spark, job, ["user_id", "artist_id"])
 
 
 _VALID_SQL = """
@@ -58,32 +59,44 @@ WITH valid AS (
                  FROM play_events WHERE artist_id IS NOT NULL) WHERE r = 1)
 """
 
+_DATED_SQL = _VALID_SQL.replace("artist_id IS NOT NULL", "artist_id IS NOT NULL AND played_at IS NOT NULL")
+
 STREAM_PLAY_COUNTS_SQL = _VALID_SQL + """
 SELECT user_id, artist_id, COUNT(*) AS plays, MAX(played_at) AS last_played_at
 FROM valid GROUP BY user_id, artist_id
 """
 
 
+def stream_listener_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per artist, day the listen happened, and listener, from the stream."""
+    job = _job(spark, "listener-days")
+    S.count_plays(_events(spark, data_dir), job, LISTENER_DAY)
+    return S.read_plays(spark, job, LISTENER_DAY).drop("last_played_at")
+
+
+STREAM_LISTENER_DAYS_SQL = _DATED_SQL + """
+SELECT artist_id, CAST(timezone('UTC', played_at) AS DATE) AS day, user_id, COUNT(*) AS plays
+FROM valid GROUP BY 1, 2, 3
+"""
+
+
 def stream_artist_daily_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and distinct listeners per artist and day the listen happened."""
-    job = _job(spark, "listener-days")
-    S.listener_days(_events(spark, data_dir), job)
-    return S.daily_plays(read_keyed(spark, job.table_dir)).select(
-        "artist_id", "day", "plays", "listeners")
+    return S.daily_plays(stream_listener_days(spark, data_dir))
 
 
-STREAM_ARTIST_DAILY_PLAYS_SQL = _VALID_SQL + """
+STREAM_ARTIST_DAILY_PLAYS_SQL = _DATED_SQL + """
 SELECT artist_id, CAST(timezone('UTC', played_at) AS DATE) AS day,
        COUNT(*) AS plays, COUNT(DISTINCT user_id) AS listeners
-FROM valid WHERE played_at IS NOT NULL GROUP BY 1, 2
+FROM valid GROUP BY 1, 2
 """
 
 
 def stream_popularity_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's share of all plays, kept current from the stream."""
     job = _job(spark, "artist-plays")
-    S.artist_plays(_events(spark, data_dir), job)
-    return S.popularity_shares(read_keyed(spark, job.table_dir))
+    S.count_plays(_events(spark, data_dir), job, ["artist_id"])
+    return S.popularity_shares(S.read_plays(spark, job, ["artist_id"]))
 
 
 STREAM_POPULARITY_SHARES_SQL = _VALID_SQL + """
@@ -96,17 +109,17 @@ def approx_daily_listeners_stream(spark: SparkSession, data_dir: str) -> DataFra
     """Approximate distinct listeners per artist and day from the stream."""
     job = _job(spark, "daily-listener-sketch")
     S.daily_listener_sketch(_events(spark, data_dir), job)
-    return read_keyed(spark, job.table_dir).select("artist_id", "day", "listeners")
+    return S.read_daily_listeners(spark, job)
 
 
 def scrobble_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot play counts (largest clean count per pair) plus the plays
-    streamed from the listen log, upserted in place; new pairs inserted."""
+    streamed from the listen log; new pairs are added."""
     job = _job(spark, "merge-play-counts")
     snapshot = (clean_interactions(read_scrobbles(spark, data_dir))
                 .groupBy("user_id", "artist_id").agg(F.max("scrobbles").alias("scrobbles")))
     S.merge_plays_into_counts(_events(spark, data_dir), snapshot, job)
-    return read_keyed(spark, job.table_dir).select("user_id", "artist_id", "scrobbles")
+    return S.read_merged_counts(spark, job)
 
 
 SCROBBLE_COUNTS_MERGE_SQL = _VALID_SQL + """

@@ -1,2 +1 @@
-"""Structured Streaming jobs over the listen log and the keyed upsert they
-write with."""
+"""Structured Streaming jobs over the listen log."""

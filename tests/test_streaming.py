@@ -3,6 +3,7 @@ the whole-table result."""
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -11,8 +12,8 @@ import pytest
 from oracle import assert_same, duckdb_rows
 
 from encore.plans import streams as P
+from encore.sources.tables import PLAY_EVENT_SCHEMA
 from encore.streaming import listen_log as S
-from encore.streaming.upsert import read_keyed
 
 N_FILES = 6
 
@@ -46,37 +47,84 @@ def _run_in_two_stops(spark, feed, start):
         os.link(os.path.join(parts, f), os.path.join(src, f))
     # a restart from the same checkpoint picks up only the new files
     start(S.event_stream(spark, src, files_per_batch=1), job)
-    return job
+    return job, src
 
 
 def test_dedup_survives_restart(spark, sf001, feed):
-    job = _run_in_two_stops(spark, feed, S.dedup_events)
-    out = spark.read.parquet(job.table_dir)
-    assert_same(out.select(*out.columns), sf001, P.STREAM_DEDUP_EVENTS_SQL)
+    job, _ = _run_in_two_stops(spark, feed, S.dedup_events)
+    assert_same(S.read_events(spark, job), sf001, P.STREAM_DEDUP_EVENTS_SQL)
 
 
-def test_play_counts_survive_restart(spark, sf001, feed):
-    job = _run_in_two_stops(spark, feed, S.play_counts)
-    got = read_keyed(spark, job.table_dir).select("user_id", "artist_id", "plays", "last_played_at")
-    assert_same(got, sf001, P.STREAM_PLAY_COUNTS_SQL)
+PAIR = ["user_id", "artist_id"]
 
 
 def test_daily_plays_survive_restart(spark, sf001, feed):
-    job = _run_in_two_stops(spark, feed, S.listener_days)
-    got = S.daily_plays(read_keyed(spark, job.table_dir)).select("artist_id", "day", "plays", "listeners")
-    assert_same(got, sf001, P.STREAM_ARTIST_DAILY_PLAYS_SQL)
-
-
-def test_rerun_adds_nothing(spark, sf001, feed):
-    job = _run_in_two_stops(spark, feed, S.play_counts)
-    before = sorted(tuple(r) for r in read_keyed(spark, job.table_dir).collect())
-    root, _ = feed
-    S.play_counts(S.event_stream(spark, os.path.join(root, "parts"), files_per_batch=1),
-                  S.StreamJob(job.table_dir, job.checkpoint_dir))
-    # same checkpoint, but now reading the parts folder: all files are new to
-    # the source, while every event id is still in the dedup state
-    after = sorted(tuple(r) for r in read_keyed(spark, job.table_dir).collect())
-    assert before == after
+    job, _ = _run_in_two_stops(spark, feed, lambda events, job: S.count_plays(events, job, P.LISTENER_DAY))
+    days = S.read_plays(spark, job, P.LISTENER_DAY)
+    assert_same(days.drop("last_played_at"), sf001, P.STREAM_LISTENER_DAYS_SQL)
+    assert_same(S.daily_plays(days), sf001, P.STREAM_ARTIST_DAILY_PLAYS_SQL)
+
+
+def test_play_counts_survive_restart_and_rerun(spark, sf001, feed):
+    job, src = _run_in_two_stops(spark, feed, lambda events, job: S.count_plays(events, job, PAIR))
+    assert_same(S.read_plays(spark, job, PAIR), sf001, P.STREAM_PLAY_COUNTS_SQL)
+    # The same events again under other file names, in one batch: nothing changes.
+    for f in os.listdir(src):
+        os.link(os.path.join(src, f), os.path.join(src, f"again-{f}"))
+    S.count_plays(S.event_stream(spark, src), job, PAIR)
+    assert_same(S.read_plays(spark, job, PAIR), sf001, P.STREAM_PLAY_COUNTS_SQL)
+
+
+def _feed_rows(spark, folder, rows):
+    """Adds one file of made-up listens: (event, listener, artist, played, received)."""
+    day = datetime.datetime(2026, 3, 1, tzinfo=datetime.UTC)
+    events = [(e, u, a, None, None if p is None else day + datetime.timedelta(p), day + datetime.timedelta(r), 1, "web")
+              for e, u, a, p, r in rows]
+    spark.createDataFrame(events, PLAY_EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_copies_count_once_however_late_and_in_any_order(spark, tmp_path):
+    source, job = str(tmp_path / "in"), S.StreamJob(str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+    kept = S.StreamJob(str(tmp_path / "events"), str(tmp_path / "events-checkpoint"))
+    for rows in ([(1, 1, 7, 0, 5), (2, 1, 7, None, 1)],
+                 [(3, 1, 7, 30, 30), (1, 1, 7, 0, 2)],  # an earlier copy of event 1 arrives later
+                 [(1, 1, 7, 0, 27), (2, 1, 7, None, 90), (4, 1, None, 0, 3)],
+                 [(2, 1, 7, 40, 91), (3, 1, 7, None, 92)]  # a play time that only one copy has
+                 ):
+        _feed_rows(spark, source, rows)
+        S.count_plays(S.event_stream(spark, source), job, PAIR)
+        S.dedup_events(S.event_stream(spark, source), kept)
+    assert [row.plays for row in S.read_plays(spark, job, PAIR).collect()] == [3]
+    received = {row.event_id: row.received_at.day for row in S.read_events(spark, kept).collect()}
+    assert received == {1: 3, 2: 2, 3: 31, 4: 4}
+
+
+def test_stop_between_the_two_writes_of_a_batch(spark, tmp_path, monkeypatch):
+    source, job = str(tmp_path / "in"), S.StreamJob(str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+    _feed_rows(spark, source, [(1, 1, 7, 0, 0)])
+    S.count_plays(S.event_stream(spark, source), job, PAIR)
+    _feed_rows(spark, source, [(1, 1, 7, 0, 1), (2, 1, 7, 1, 1)])
+    write_plays = S._new_plays
+
+    def stop_after(*args):
+        write_plays(*args)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(S, "_new_plays", stop_after)
+        with pytest.raises(Exception, match="stopped"):
+            S.count_plays(S.event_stream(spark, source), job, PAIR)
+    S.count_plays(S.event_stream(spark, source), job, PAIR)
+    assert [row.plays for row in S.read_plays(spark, job, PAIR).collect()] == [2]
+
+
+def test_incomplete_snapshot_is_written_again(spark, tmp_path):
+    source, job = str(tmp_path / "in"), S.StreamJob(str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+    (tmp_path / "table" / "snapshot").mkdir(parents=True)
+    _feed_rows(spark, source, [(1, 1, 7, 0, 0), (2, 2, 7, 0, 0)])
+    snapshot = spark.createDataFrame([(1, 7, 10)], "user_id long, artist_id long, scrobbles long")
+    S.merge_plays_into_counts(S.event_stream(spark, source), snapshot, job)
+    assert {tuple(row) for row in S.read_merged_counts(spark, job).collect()} == {(1, 7, 11), (2, 7, 1)}
 
 
 def test_daily_listener_sketch_within_bounds(spark, sf001):
@@ -96,24 +144,3 @@ def test_merge_matches_sql(spark, sf001):
 
 def test_shares_match_sql(spark, sf001):
     assert_same(P.stream_popularity_shares(spark, sf001), sf001, P.STREAM_POPULARITY_SHARES_SQL)
-
-
-def test_merge_in_place_survives_restart_and_rerun(spark, sf001, feed):
-    from encore.operators.clean import clean_interactions
-    from encore.sources.tables import read_scrobbles
-    from pyspark.sql import functions as F
-    snapshot = (clean_interactions(read_scrobbles(spark, sf001))
-                .groupBy("user_id", "artist_id").agg(F.max("scrobbles").alias("scrobbles")))
-
-    def start(events, job):
-        return S.merge_plays_into_counts(events, snapshot, job)
-
-    job = _run_in_two_stops(spark, feed, start)
-    got = read_keyed(spark, job.table_dir).select("user_id", "artist_id", "scrobbles")
-    assert_same(got, sf001, P.SCROBBLE_COUNTS_MERGE_SQL)
-    root, _ = feed
-    # the same events again, under other file names: nothing changes
-    S.merge_plays_into_counts(S.event_stream(spark, os.path.join(root, "parts"), files_per_batch=2),
-                              snapshot, job)
-    again = read_keyed(spark, job.table_dir).select("user_id", "artist_id", "scrobbles")
-    assert_same(again, sf001, P.SCROBBLE_COUNTS_MERGE_SQL)
