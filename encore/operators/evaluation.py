@@ -52,6 +52,17 @@ def sampled_user_auc(positives: DataFrame, negatives: DataFrame, score: str = "s
             .where(F.col("pairs") > 0))
 
 
+def model_user_auc(model, positives: DataFrame, negatives: DataFrame,
+                   user_col: str = "user_id", item_col: str = "artist_id") -> DataFrame:
+    """Per-listener AUC of any model against given negatives.
+
+    ``model.transform`` adds ``score`` to (listener, artist) rows. Rows that it
+    drops because it cannot score them count on neither side.
+    """
+    pos, neg = (model.transform(rows.select(user_col, item_col)) for rows in (positives, negatives))
+    return sampled_user_auc(pos, neg, user_col=user_col)
+
+
 def full_catalogue_auc(positives: DataFrame, item_scores: DataFrame, catalogue: DataFrame,
                        played: DataFrame, score: str = "score", user_col: str = "user_id",
                        item_col: str = "artist_id", by: list[str] | None = None) -> DataFrame:

@@ -6,8 +6,8 @@ accepts only 32-bit ids, and listener or artist ids here are 64-bit, so both
 sides are first numbered densely (``encore.operators.indexing``), the model is
 fitted on the indexes, and every output is mapped back to the original ids.
 
-Block counts follow the cluster's parallelism (at least 10), so a fixed seed
-gives the same factors on every run of the same cluster size.
+Block counts follow the number of ids (at least 10), so a fixed seed gives the
+same factors on a cluster of any size.
 """
 
 from __future__ import annotations
@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.operators.indexing import DenseIndex, dense_index
+from encore.session import checkpointed
 
 IDS_PER_BLOCK = 100_000  # listeners or artists in one block of a fit
+MORE = 4  # a list that is not yet certain is asked for again, this many times as long
 INITIAL_PARAMS = {"rank": 10, "max_iter": 5, "reg_param": 0.01, "alpha": 1.0}
 _UIDX, _IIDX = "_uidx", "_iidx"
 
@@ -73,25 +75,28 @@ class FactorModel:
         return (scored.withColumn(prediction_col, F.col("_pred").cast("double"))
                 .select(*pairs.columns, prediction_col))
 
+    def transform(self, pairs: DataFrame) -> DataFrame:
+        """``score`` under the name that Spark's own models use."""
+        return self.score(pairs, "score")
+
     # -- top-k -----------------------------------------------------------------
-    def _exact_top(self, side: str, keys: DataFrame, k: int, seen: DataFrame | None = None,
-                   first_wants: list[int] | None = None) -> DataFrame:
+    def _exact_top(self, side: str, keys: DataFrame, k: int, want: int,
+                   seen: DataFrame | None = None) -> DataFrame:
         """Top ``k`` per key by score descending, ties by smaller id, exactly.
 
         ``side='items'``: keys are listener indexes, candidates artists;
-        ``side='users'``: the reverse. ``keys`` holds the key index and
-        ``_want``, how many candidates to ask MLlib for first; ``seen``
-        (key idx, candidate idx) pairs are removed before ranking.
-        ``first_wants`` lists the distinct first asks when the caller knows them.
+        ``side='users'``: the reverse. ``keys`` holds the key indexes; ``want`` is
+        how many candidates to ask MLlib for first; ``seen`` (key idx,
+        candidate idx) pairs are removed before ranking.
 
         MLlib scores key blocks against candidate blocks and keeps a bounded
         top-n per key, so the key x candidate score matrix is never
         materialised, but it breaks ties at the cut arbitrarily. A key's list
         is accepted when MLlib returned every candidate, or when the last
         returned score is below the k-th kept score (nothing unreturned can
-        tie into the list). Other keys are asked again for twice as many
-        candidates; float ties are rare, so this loop almost always ends at
-        once, and it ends by log2(candidates / k) rounds at most.
+        tie into the list). Other keys are asked again for ``MORE`` times as many
+        candidates. Float ties are rare, so without ``seen`` this loop almost
+        always ends at once; it ends by log4(candidates / k) rounds at most.
         Dense indexes follow id order, so "smaller index" is "smaller id".
         """
         if side == "items":
@@ -100,45 +105,32 @@ class FactorModel:
         else:
             key, other, n_other = _IIDX, _UIDX, self.users.count
             ask = self.als.recommendForItemSubset
-        done = []
-        pending = keys.select(key, F.least(F.col("_want"), F.lit(n_other)).alias("_want"))
-        wants = [min(w, n_other) for w in first_wants] if first_wants else None
+        done, pending = [], keys.select(key)
         while True:
-            if wants is None:
-                wants = sorted(r[0] for r in pending.select("_want").distinct().collect())
-            recs = None
-            for w in wants:
-                part = (ask(pending.where(F.col("_want") == w).select(key), int(w))
-                        .withColumn("_want", F.lit(w)))
-                recs = part if recs is None else recs.unionByName(part)
+            want = min(want, n_other)
             # One MLlib pass per round: its candidates feed both the cut check
             # and the ranking.
-            flat = (recs.select(key, "_want", F.explode("recommendations").alias("r"))
-                    .select(key, "_want", F.col(f"r.{other}").alias(other),
-                            F.col("r.rating").alias("score"))
+            flat = (ask(pending, want).select(key, F.explode("recommendations").alias("r"))
+                    .select(key, F.col(f"r.{other}").alias(other), F.col("r.rating").alias("score"))
                     .persist(StorageLevel.MEMORY_AND_DISK))
-            returned = flat.groupBy(key, "_want").agg(F.count(F.lit(1)).alias("_returned"),
-                                                      F.min("score").alias("_last"))
+            returned = flat.groupBy(key).agg(F.count(F.lit(1)).alias("_returned"),
+                                             F.min("score").alias("_last"))
             kept = flat if seen is None else flat.join(seen, [key, other], "left_anti")
             order = Window.partitionBy(key).orderBy(F.col("score").desc(), F.col(other))
-            ranked = (kept.withColumn("rank", F.row_number().over(order).cast("int"))
-                      .where(F.col("rank") <= k).select(key, other, "score", "rank")
-                      .persist(StorageLevel.MEMORY_AND_DISK))
+            ranked = checkpointed(kept.withColumn("rank", F.row_number().over(order).cast("int"))
+                                  .where(F.col("rank") <= k).select(key, other, "score", "rank"))
             cut = ranked.groupBy(key).agg(F.count(F.lit(1)).alias("_n_kept"),
                                           F.min("score").alias("_kth"))
-            status = returned.join(cut, key, "left").withColumn(
-                "_exact",
-                (F.col("_returned") < F.col("_want")) | (F.col("_want") >= n_other)
-                | ((F.col("_n_kept") == k) & (F.col("_last") < F.col("_kth")))).persist()
-            # One job materialises this round and counts the keys left open.
-            n_open = status.agg(F.count_if(~F.col("_exact")).alias("n")).collect()[0]["n"]
+            exact = ((F.col("_returned") < want) | F.lit(want >= n_other)
+                     | ((F.col("_n_kept") == k) & (F.col("_last") < F.col("_kth"))))
+            pending = checkpointed(returned.join(cut, key, "left")
+                                   .where(~F.coalesce(exact, F.lit(False))).select(key))
             flat.unpersist()
-            done.append(ranked.join(status.where("_exact").select(key), key, "left_semi"))
-            if not n_open:
+            if pending.isEmpty():
+                done.append(ranked)
                 break
-            pending = (status.where(~F.col("_exact"))
-                       .select(key, F.least(F.col("_want") * 2, F.lit(n_other)).alias("_want")))
-            wants = None
+            done.append(ranked.join(pending, key, "left_anti"))
+            want *= MORE
         out = done[0]
         for part in done[1:]:
             out = out.unionByName(part)
@@ -147,47 +139,34 @@ class FactorModel:
     def top_items(self, k: int = 10) -> DataFrame:
         """For every training listener, the ``k`` best-scored training artists
         (score descending, ties by smaller artist id)."""
-        keys = self.users.table.select(_UIDX, F.lit(k + 1).alias("_want"))
-        top = self._exact_top("items", keys, k, first_wants=[k + 1])
+        top = self._exact_top("items", self.users.table, k, k + 1)
         return top.select(self.user_col, "rank", self.item_col, "score")
 
     def top_users(self, k: int = 10) -> DataFrame:
         """For every training artist, the ``k`` best-scored training listeners
         (score descending, ties by smaller listener id)."""
-        keys = self.items.table.select(_IIDX, F.lit(k + 1).alias("_want"))
-        top = self._exact_top("users", keys, k, first_wants=[k + 1])
+        top = self._exact_top("users", self.items.table, k, k + 1)
         return top.select(self.item_col, "rank", self.user_col, "score")
 
     def top_users_for_items(self, items: DataFrame, k: int = 10) -> DataFrame:
         """Top ``k`` listeners for the given artists (unknown ones skipped,
         repeats counted once)."""
-        keys = (items.select(self.item_col).distinct().join(self.items.table, self.item_col)
-                .select(_IIDX, F.lit(k + 1).alias("_want")))
-        top = self._exact_top("users", keys, k, first_wants=[k + 1])
+        keys = items.select(self.item_col).distinct().join(self.items.table, self.item_col)
+        top = self._exact_top("users", keys, k, k + 1)
         return top.select(self.item_col, "rank", self.user_col, "score")
 
     def top_unseen_items(self, seen: DataFrame, k: int = 10) -> DataFrame:
         """For every training listener, the ``k`` best-scored training artists
         that are not in ``seen`` (user, item) pairs.
 
-        A listener who has seen ``s`` candidate artists first asks for
-        ``k + 1`` plus the power of four at or above ``s``: enough to hold
-        ``k`` unseen artists plus one to check the cut, at most ``k + 1 + 4s``.
-        Listeners sharing that first ask form one MLlib top-k pass each, so
-        a long history costs only that history and the number of passes grows
-        with log4 of the longest history.
+        Every listener first asks for a few more than ``k`` candidates. Only
+        those whose best artists are mostly seen ones ask again for more.
         """
-        seen_train = (seen.select(self.user_col, self.item_col).distinct()
-                      .join(self.users.table, self.user_col)
-                      .join(self.items.table, self.item_col)
-                      .select(_UIDX, _IIDX))
-        sizes = (self.users.table.join(
-            seen_train.groupBy(_UIDX).agg(F.count(F.lit(1)).alias("_s")), _UIDX, "left")
-            .withColumn("_s", F.coalesce(F.col("_s"), F.lit(0))))
-        cap = (F.when(F.col("_s") == 0, F.lit(0))
-               .otherwise(F.pow(F.lit(4), F.ceil(F.log(4.0, F.col("_s")) - 1e-9)).cast("long")))
-        keys = sizes.select(_UIDX, (F.lit(k + 1) + cap).alias("_want"))
-        return (self._exact_top("items", keys, k, seen=seen_train)
+        seen_train = checkpointed(seen.select(self.user_col, self.item_col).distinct()
+                                  .join(self.users.table, self.user_col)
+                                  .join(self.items.table, self.item_col)
+                                  .select(_UIDX, _IIDX))
+        return (self._exact_top("items", self.users.table, k, MORE * (k + 1), seen_train)
                 .select(self.user_col, "rank", self.item_col, "score"))
 
 

@@ -257,7 +257,7 @@ def popularity_test_sampled_auc(spark: SparkSession, data_dir: str) -> DataFrame
     test = of_split(split, "test").select("user_id", "artist_id")
     negatives = sample_negatives(_needs(test), catalogue_ids(spark, data_dir),
                                  split.select("user_id", "artist_id"), seed=SEED)
-    per_user = ev.sampled_user_auc(model.transform(test), model.transform(negatives))
+    per_user = ev.model_user_auc(model, test, negatives)
     return ev.mean_auc(per_user).select("n_users", "n_pairs", "mean_auc")
 
 

@@ -15,8 +15,7 @@ from encore.operators.factor_model import INITIAL_PARAMS, FactorModel, fit_facto
 from encore.operators.popularity import Popularity
 from encore.operators.sampling import artist_subset, sample_negatives
 from encore.operators.split import scorable
-from encore.operators.tuning import (GridResult, factor_model_user_auc, grid_search,
-                                     grid_trials, summary_row, to_metric_rows)
+from encore.operators.tuning import GridResult, grid_search, grid_trials, summary_row, to_metric_rows
 from encore.plans.common import SEED, catalogue_ids, clean, of_split, splits
 from encore.sources.tables import read_artists
 
@@ -93,7 +92,7 @@ def als_dev_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     split = splits(spark, data_dir)
     model = initial_model(split)
     negatives = shared_negatives(spark, data_dir, split, "dev")
-    return summary_row(factor_model_user_auc(model, of_split(split, "dev"), negatives))
+    return summary_row(ev.model_user_auc(model, of_split(split, "dev"), negatives))
 
 
 def _factor_rmse(model: FactorModel, split: DataFrame, split_name: str) -> DataFrame:
@@ -135,12 +134,10 @@ def model_comparison_on_test(spark: SparkSession, data_dir: str,
     model = result.chosen
     test = of_split(split, "test")
     negatives = shared_negatives(spark, data_dir, split, "test").cache()
-    factor = ev.mean_auc(factor_model_user_auc(model, test, negatives)).collect()[0]
+    factor = ev.mean_auc(ev.model_user_auc(model, test, negatives)).collect()[0]
     rmse = _factor_rmse(model, split, "test").collect()[0]
     popularity = Popularity().fit(of_split(split, "train"))
-    pop_user = ev.sampled_user_auc(popularity.transform(test.select("user_id", "artist_id")),
-                                   popularity.transform(negatives))
-    pop = ev.mean_auc(pop_user).collect()[0]
+    pop = ev.mean_auc(ev.model_user_auc(popularity, test, negatives)).collect()[0]
     return to_metric_rows(spark, [
         ("factor_model", "auc", factor["n_pairs"] or 0, factor["mean_auc"]),
         ("factor_model", "rmse", rmse["n_rows"], rmse["rmse"]),

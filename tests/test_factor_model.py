@@ -112,9 +112,8 @@ def test_ids_beyond_32_bits_are_reindexed(spark):
 def test_planted_taste_is_recovered(spark):
     """Listeners and artists in four made-up taste groups: the model must rank
     a held-out artist of the listener's own group above other artists."""
-    from encore.operators.evaluation import mean_auc
+    from encore.operators.evaluation import mean_auc, model_user_auc
     from encore.operators.split import split_per_user
-    from encore.operators.tuning import factor_model_user_auc
     rows = [(u, i, 1 + (u + i) % 5) for u in range(120) for i in range(120)
             if u % 4 == i % 4 and (u * 7 + i * 13) % 10 < 7]
     df = spark.createDataFrame(rows, "user_id long, artist_id long, scrobbles long")
@@ -124,7 +123,7 @@ def test_planted_taste_is_recovered(spark):
     negatives = spark.createDataFrame(
         [(u, i) for u in range(120) for i in range(120) if u % 4 != i % 4 and (u + i) % 9 == 0],
         "user_id long, artist_id long")
-    auc = mean_auc(factor_model_user_auc(model, dev, negatives)).collect()[0]["mean_auc"]
+    auc = mean_auc(model_user_auc(model, dev, negatives)).collect()[0]["mean_auc"]
     assert auc > 0.85
 
 
@@ -190,3 +189,24 @@ def test_ties_at_the_cut_go_to_smaller_ids(spark):
     subset = spark.createDataFrame([(5,), (100,)], "artist_id long")
     for r in model.top_users_for_items(subset, 3).collect():
         assert 1 <= r["rank"] <= 3
+
+
+def test_top_lists_leave_no_cached_tables(spark):
+    rows = [(u, i, 1 + (u + i) % 3) for u in range(12) for i in range(15) if (u + i) % 3]
+    train = spark.createDataFrame(rows, "user_id long, artist_id long, scrobbles long")
+    model = fit_factor_model(train, rank=3, max_iter=2)
+    model.top_items(3).count()
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    for _ in range(3):
+        model.top_items(3).count()
+        model.top_unseen_items(train, 3).count()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= before
+
+
+def test_unseen_list_of_a_listener_who_played_the_best_artists(spark):
+    """A listener who played all but a few artists still gets exactly those."""
+    rows = [(0, i, 50) for i in range(97)] + [(u, i, 1) for u in range(1, 9) for i in range(100) if (u + i) % 4 == 0]
+    train = spark.createDataFrame(rows, "user_id long, artist_id long, scrobbles long")
+    top = fit_factor_model(train, rank=3, max_iter=2).top_unseen_items(train, 10)
+    assert {r["artist_id"] for r in top.where("user_id = 0").collect()} == {97, 98, 99}
+    assert top.where("user_id = 1").count() == 10
