@@ -20,16 +20,23 @@ def csv_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 CSV_LINE_COUNTS_SQL = "SELECT file_name, COUNT(*) AS n_lines FROM csv_lines GROUP BY file_name"
 
 
+def parse_export(lines: DataFrame, fmt: csv.ExportFormat, quarantine_dir: str) -> DataFrame:
+    """Typed rows of one kind of export; its malformed lines are written to ``quarantine_dir``."""
+    classified = csv.classify_lines(lines, fmt)
+    csv.quarantined_rows(classified).write.mode("errorifexists").parquet(quarantine_dir)
+    return csv.parsed_rows(classified, fmt)
+
+
 def parse_scrobble_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of the play-count exports (one per parsed line)."""
-    lines = read_csv_lines(spark, data_dir)
-    return csv.parsed_rows(csv.classify_lines(lines, csv.SCROBBLE_EXPORT), csv.SCROBBLE_EXPORT)
+    return parse_export(read_csv_lines(spark, data_dir), csv.SCROBBLE_EXPORT,
+                        new_work_dir(spark, "scrobble-quarantine"))
 
 
 def parse_artist_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of the artist catalogue exports (one per parsed line)."""
-    lines = read_csv_lines(spark, data_dir)
-    return csv.parsed_rows(csv.classify_lines(lines, csv.ARTIST_EXPORT), csv.ARTIST_EXPORT)
+    return parse_export(read_csv_lines(spark, data_dir), csv.ARTIST_EXPORT,
+                        new_work_dir(spark, "artist-quarantine"))
 
 
 def ingest_exports(lines: DataFrame, out_dir: str) -> DataFrame:

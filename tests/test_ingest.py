@@ -160,3 +160,15 @@ def test_doubled_quotes_and_bad_header(spark):
     assert scr[5]["reason"] == "missing_user_id"
     assert scr[6]["reason"] == "bad_number"
     assert scr[7]["reason"] == "field_count"
+
+
+def test_parser_keeps_malformed_lines(spark, tmp_path):
+    # made-up export lines for the test
+    lines = spark.createDataFrame([
+        ("artist_list/a.csv", 1, "artist_id,artist_name"),
+        ("artist_list/a.csv", 2, "7,Fine"),
+        ("artist_list/a.csv", 3, '8,"open'),
+    ], "file_name string, line_no long, line string")
+    folder = str(tmp_path / "malformed")
+    assert [r["artist_id"] for r in I.parse_export(lines, I.csv.ARTIST_EXPORT, folder).collect()] == [7]
+    assert [r["line"] for r in spark.read.parquet(folder).collect()] == ['8,"open']
