@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.session import checkpointed
+
 
 def _least_neighbour(links: DataFrame) -> DataFrame:
     """``links`` (u, v) with the smallest of u and all its neighbours as ``m``."""
@@ -36,14 +38,13 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
 
     ``a`` and ``b`` name two long columns. Links with a null end or from a node
     to itself are ignored; nodes without a link to another do not appear. The
-    lineage is cut with ``checkpoint()`` after every round.
+    lineage is cut after every round.
     """
-    edges = (links.select(F.col(a).alias("u"), F.col(b).alias("v"))
-             .where("u <> v").distinct().checkpoint())
+    edges = checkpointed(links.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u <> v").distinct())
     seen = None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == seen or state[0] == 0:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
         seen = state
-        edges = _small_star(_large_star(edges)).checkpoint()
+        edges = checkpointed(_small_star(_large_star(edges)))

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.texts import map_batches, share
+from encore.session import checkpointed
 
 TOP = 10
 K1, B = 1.2, 0.75
@@ -180,7 +181,7 @@ def search(docs: DataFrame, queries: DataFrame, n_docs: int, n_words: int, k: in
     Documents without any term of a query are not in its list; null and empty
     texts and rows without doc_id are in none.
     """
-    queries = queries.checkpoint()
+    queries = checkpointed(queries)
     n_blocks = 1 + queries.select("query_id").distinct().count() // query_block
     rows = docs.select(F.col(doc_id).cast("long"), text)
     found = None
@@ -205,7 +206,7 @@ def more_like_these(docs: DataFrame, queries: DataFrame, k: int = TOP, text: str
     A query document is searched for like any other, so it mostly leads its own
     list. One whose terms no other document has gets no list.
     """
-    counts = document_counts(docs, text).checkpoint()
+    counts = checkpointed(document_counts(docs, text))
     n_docs = docs.count()
     n_words = counts.where("term = ''").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     return search(docs, characteristic_terms(queries, counts, n_docs, doc_id, text), n_docs, n_words, k, text, doc_id)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.components import connected_components
 from encore.llm.texts import map_batches, per_text
+from encore.session import checkpointed
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -196,10 +197,10 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
     any other. A row without doc_id takes its fingerprint's component, which is
     null if no row of the component has an id. An empty table gives no rows.
     """
-    prints = add_fingerprint(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")),
-                             size=size).drop("text").checkpoint()
-    nodes = (prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-             .where("node is not null").checkpoint())
+    prints = checkpointed(add_fingerprint(
+        docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), size=size).drop("text"))
+    nodes = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+                         .where("node is not null"))
     components = connected_components(near_links(nodes, max_bits), "a", "b")
     named = (nodes.join(components, "node", "left")
              .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
