@@ -1,25 +1,25 @@
-"""Exact top-k search by BM25 with block-max WAND.
+"""Exact top-k search by BM25, also for queries as long as whole documents.
 
 Documents are searched in shards, one per batch of rows that a task reads. A
 shard's inverted index holds the terms of the queries, with each posting's
-score and the highest score of every block of postings. A query walks its
-posting lists in document order and skips what cannot reach its current top k:
-first by the lists' highest scores, then by those of the blocks at hand. Scores
-use document counts and lengths of the whole table, so the shards' top k merge
-into the exact top k.
+score. A query adds up its rare terms for all documents at once. Its common
+terms have the long posting lists and add little each, so they are added only
+for documents that can still reach the top k: those whose score so far, with
+the highest scores of all terms to come, is not below the k-th best. Scores use
+document counts and lengths of the whole table, so the shards' top k merge into
+the exact top k.
 
 Queries go to the executors in blocks of bounded size; each block is one pass.
 """
 
 from __future__ import annotations
 
-import heapq
-import math
 import re
-from bisect import bisect_left
-from collections import Counter, defaultdict
+from array import array
+from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
@@ -30,12 +30,12 @@ from encore.session import checkpointed
 
 TOP = 10
 K1, B = 1.2, 0.75
-LIST_BLOCK = 64  # postings
-QUERY_BLOCK = 20_000  # queries per pass
-QUERY_TERMS = 25
+BLOCK_WORDS = 4_000_000  # distinct words of all queries in one pass
+COMMON = 0.1  # share of the documents that hold a common term
+STEP = 8  # common terms added between two looks at which documents are left
 _SLACK = 1 + 1e-9  # bounds are sums in another order than scores
 _TERM = re.compile(r"[^\W_]+")
-_END = 1 << 62
+_NONE = np.iinfo(np.int64).max
 
 
 def terms_of(text: str) -> list[str]:
@@ -61,119 +61,123 @@ def document_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [(i.as_py(), term, n) for i, text in zip(*batch.columns, strict=True)
-                for term, n in Counter(terms_of(text.as_py() or "")).items()]
-        ids, terms, counts = zip(*rows, strict=True) if rows else ((), (), ())
-        yield pa.record_batch({"query_id": pa.array(ids, pa.int64()), "term": pa.array(terms, pa.string()),
-                               "tf": pa.array(counts, pa.int64())})
+        rows = [(i.as_py(), term) for i, text in zip(*batch.columns, strict=True)
+                for term in set(terms_of(text.as_py() or ""))]
+        ids, terms = zip(*rows, strict=True) if rows else ((), ())
+        yield pa.record_batch({"query_id": pa.array(ids, pa.int64()), "term": pa.array(terms, pa.string())})
 
 
-def characteristic_terms(queries: DataFrame, counts: DataFrame, n_docs: int, query_id: str = "doc_id",
-                         text: str = "text", limit: int = QUERY_TERMS) -> DataFrame:
-    """Turns documents into queries: (query_id, term, n).
+def query_terms(queries: DataFrame, counts: DataFrame, query_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Turns texts into queries: (query_id, term, n), with every distinct term that a document has."""
+    return (map_batches(queries.select(F.col(query_id).cast("long"), text), _query_terms, "query_id long, term string")
+            .distinct().join(counts.where("term <> ''"), "term").select("query_id", "term", "n"))
 
-    A query asks for the ``limit`` terms of the whole text with the highest
-    product of frequency in the text and rarity in the table, among terms that
-    other documents have too.
+
+class Shard:
+    """Inverted index of some documents.
+
+    Terms are numbers, the rarest first; those from ``common`` on are common.
+    ``rarity`` has the weight of each. Scores are always added in the order of
+    the numbers, so equal documents score the same in every shard.
     """
-    order = Window.partitionBy("query_id").orderBy(
-        F.desc(F.col("tf") * F.log(F.lit(float(n_docs + 1)) / F.col("n"))), "term")
-    return (map_batches(queries.select(F.col(query_id).cast("long"), text), _query_terms,
-                        "query_id long, term string, tf long")
-            .join(counts.where("n > 1 and term <> ''"), "term")
-            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= limit)
-            .select("query_id", "term", "n"))
-
-
-class PostingList:
-    """Postings of one term in document order, with a cursor."""
-
-    def __init__(self, postings: list[tuple[int, float]]):
-        self.docs = [doc for doc, _ in postings] + [_END]
-        self.scores = [score for _, score in postings] + [0.0]
-        self.block_max = [max(self.scores[i:i + LIST_BLOCK]) for i in range(0, len(self.scores), LIST_BLOCK)]
-        self.highest = max(self.block_max)
-        self.at = 0
-
-    def seek(self, doc: int) -> None:
-        """Move to the first posting at or after ``doc``."""
-        self.at = bisect_left(self.docs, doc, self.at)
-
-    def block(self, doc: int) -> tuple[float, int]:
-        """Highest score of the block that would hold ``doc``, and the first document after it."""
-        block = bisect_left(self.docs, doc, self.at) // LIST_BLOCK
-        last = min((block + 1) * LIST_BLOCK, len(self.docs)) - 1
-        return self.block_max[block], min(self.docs[last] + 1, _END)
-
-
-def top_documents(lists: list[PostingList], k: int) -> list[tuple[float, int]]:
-    """The k best (score, -document); of equal scores the smaller document."""
-    best: list[tuple[float, int]] = []
-    for postings in lists:
-        postings.at = 0
-    order = list(lists)
-    while True:
-        order.sort(key=lambda p: p.docs[p.at])
-        least = best[0][0] if len(best) == k else -1.0
-        bound, pivot = 0.0, 0
-        for pivot, postings in enumerate(order):
-            bound += postings.highest
-            if bound * _SLACK > least:
-                break
-        else:
-            return best
-        doc = order[pivot].docs[order[pivot].at]
-        if doc == _END:
-            return best
-        while pivot + 1 < len(order) and order[pivot + 1].docs[order[pivot + 1].at] == doc:
-            pivot += 1
-        ahead = order[:pivot + 1]
-        blocks = [postings.block(doc) for postings in ahead]
-        if sum(score for score, _ in blocks) * _SLACK <= least:
-            after = min(end for _, end in blocks)
-            if pivot + 1 < len(order):
-                after = min(after, order[pivot + 1].docs[order[pivot + 1].at])
-            for postings in ahead:
-                postings.seek(max(after, doc + 1))
-            continue
-        for postings in ahead:
-            postings.seek(doc)
-        score = 0.0
-        for postings in lists:  # always in the same order, so equal documents score the same
-            if postings.docs[postings.at] == doc:
-                score += postings.scores[postings.at]
-                postings.at += 1
-        heapq.heappush(best, (score, -doc))
-        if len(best) > k:
-            heapq.heappop(best)
+
+    def __init__(self, texts: list[str], numbers: dict[str, int], rarity: np.ndarray, common: int, mean_length: float):
+        term, tf, held, lengths = array("i"), array("i"), [], []
+        for text in texts:
+            words = terms_of(text)
+            times = Counter(words)
+            known = times.keys() & numbers.keys()
+            term.extend(map(numbers.__getitem__, known))
+            tf.extend(map(times.__getitem__, known))
+            held.append(len(known))
+            lengths.append(len(words))
+        terms, times = np.array(term, np.int32), np.array(tf, np.float64)
+        norm = K1 * (1 - B + B * np.array(lengths, np.float64) / mean_length)
+        docs = np.repeat(np.arange(len(texts)), held)
+        self.fill(len(texts), terms, docs, rarity[terms] * times * (K1 + 1) / (times + norm[docs]), len(rarity), common)
+
+    def fill(self, n_docs: int, terms: np.ndarray, docs: np.ndarray, scores: np.ndarray, n_terms: int, common: int) -> None:
+        """Index postings, given as one (term, document, score) each."""
+        self.n_docs, self.common = n_docs, common
+        order = np.argsort(terms, kind="stable")
+        self.docs, self.scores = docs[order], scores[order]
+        self.first = np.concatenate(([0], np.cumsum(np.bincount(terms, minlength=n_terms))))
+        self.rows = np.zeros((n_terms - common, n_docs))  # common terms: a score for every document
+        often = terms >= common
+        self.rows[terms[often] - common, docs[often]] = scores[often]
+        self.highest = self.rows.max(axis=1, initial=0)
+
+    def top_documents(self, terms: np.ndarray, k: int, least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Documents and their scores: all that are among the k best, and no score below ``least``.
+
+        ``terms`` are in ascending order. Documents that tie with the k-th are all returned.
+        """
+        split = np.searchsorted(terms, self.common)
+        spans = [(i, j) for i, j in zip(self.first[terms[:split]].tolist(), self.first[terms[:split] + 1].tolist(), strict=True)
+                 if i < j]
+        total = np.zeros(self.n_docs)
+        if spans:
+            total = np.bincount(np.concatenate([self.docs[i:j] for i, j in spans]),
+                                np.concatenate([self.scores[i:j] for i, j in spans]), self.n_docs)
+        rest = terms[split:] - self.common
+        to_come = np.append(np.cumsum(self.highest[rest][::-1])[::-1], 0.0)
+        left = np.arange(self.n_docs)
+        for at in range(0, len(rest) + STEP, STEP):
+            if len(total) > k:
+                least = max(least, np.partition(total, -k)[-k])
+            able = (total + to_come[min(at, len(rest))]) * _SLACK >= least
+            left, total = left[able], total[able]
+            for row in rest[at:at + STEP]:
+                total += self.rows[row][left]
+        found = (total > 0) & (total >= least)
+        return left[found], total[found]
 
 
 def _search_shards(block: Broadcast, n_docs: int, mean_length: float, k: int):
+    """The k best documents of each query among those that a task reads."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries, document_count = block.value
-        rarity = {term: math.log(1 + (n_docs - n + 0.5) / (n + 0.5)) for term, n in document_count.items()}
+        queries, ends, terms, numbers, counts = block.value
+        rarity = np.log(1 + (n_docs - counts + 0.5) / (counts + 0.5))
+        common = int(np.searchsorted(counts, COMMON * n_docs))
+        best, score = np.full((len(queries), k), _NONE), np.zeros((len(queries), k))
         for batch in batches:
-            postings = defaultdict(list)
-            rows = [(i.as_py(), text) for i, text in zip(*batch.columns, strict=True) if i.is_valid]
-            rows.sort(key=lambda row: row[0])
-            for at, (_, text) in enumerate(rows):
-                terms = terms_of(text.as_py() or "")
-                norm = K1 * (1 - B + B * len(terms) / mean_length)
-                for term, tf in Counter(t for t in terms if t in rarity).items():
-                    postings[term].append((at, rarity[term] * tf * (K1 + 1) / (tf + norm)))
-            index = {term: PostingList(found) for term, found in postings.items()}
-            found = [(query, rows[-doc][0], score) for query, terms in queries.items()
-                     if (lists := [index[t] for t in terms if t in index])
-                     for score, doc in top_documents(lists, k)]
-            ids, docs, scores = zip(*found, strict=True) if found else ((), (), ())
-            yield pa.record_batch({"query_id": pa.array(ids, pa.int64()), "doc_id": pa.array(docs, pa.int64()),
-                                   "score": pa.array(scores, pa.float64())})
+            rows = [(i.as_py(), text.as_py() or "") for i, text in zip(*batch.columns, strict=True) if i.is_valid]
+            if not rows:
+                continue
+            ids = np.array([i for i, _ in rows], np.int64)
+            shard = Shard([text for _, text in rows], numbers, rarity, common, mean_length)
+            for query, (i, j) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)):
+                docs, scores = shard.top_documents(terms[i:j], k, score[query, -1])
+                if len(docs):
+                    docs, scores = np.concatenate((best[query], ids[docs])), np.concatenate((score[query], scores))
+                    order = np.lexsort((docs, -scores))[:k]
+                    best[query], score[query] = docs[order], scores[order]
+        query, place = np.nonzero(score)
+        yield pa.record_batch({"query_id": pa.array(queries[query]), "doc_id": pa.array(best[query, place]),
+                               "score": pa.array(score[query, place])})
 
     return run
 
 
+def _query_block(queries: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, dict[str, int], np.ndarray]:
+    """Queries as numbers: ids, where each one's terms end, the terms; number and document count of each term."""
+    rows = queries.toArrow().combine_chunks()
+    term = rows["term"].combine_chunks().dictionary_encode() if len(rows) else pa.array([], pa.string()).dictionary_encode()
+    code, words = term.indices.to_numpy(), term.dictionary.to_pylist()
+    counts = np.zeros(len(words), np.int64)
+    counts[code] = rows["n"].to_numpy()
+    order = np.array(sorted(range(len(words)), key=lambda i: (counts[i], words[i])), np.int64)
+    number = np.empty(len(words), np.int32)
+    number[order] = np.arange(len(words))
+    ids, terms = rows["query_id"].to_numpy(), number[code]
+    by_query = np.lexsort((terms, ids))
+    found, sizes = np.unique(ids, return_counts=True)
+    return found, np.cumsum(sizes), terms[by_query], {words[i]: n for n, i in enumerate(order.tolist())}, counts[order]
+
+
 def search(docs: DataFrame, queries: DataFrame, n_docs: int, n_words: int, k: int = TOP, text: str = "text",
-           doc_id: str = "doc_id", query_block: int = QUERY_BLOCK) -> DataFrame:
+           doc_id: str = "doc_id", block_words: int = BLOCK_WORDS) -> DataFrame:
     """The exact top ``k`` documents of every query: (query_id, rank, doc_id, score).
 
     ``queries`` has a row (query_id, term, n) per query and term, n being the
@@ -181,16 +185,12 @@ def search(docs: DataFrame, queries: DataFrame, n_docs: int, n_words: int, k: in
     Documents without any term of a query are not in its list; null and empty
     texts and rows without doc_id are in none.
     """
-    queries = checkpointed(queries)
-    n_blocks = 1 + queries.select("query_id").distinct().count() // query_block
+    queries = checkpointed(queries.where("query_id is not null"))
+    n_blocks = 1 + queries.count() // block_words
     rows = docs.select(F.col(doc_id).cast("long"), text)
     found = None
     for number in range(n_blocks):
-        terms, counts = defaultdict(list), {}
-        for row in queries.where(F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)) == number).collect():
-            terms[row.query_id].append(row.term)
-            counts[row.term] = row.n
-        block = share(docs.sparkSession, ({q: sorted(t) for q, t in terms.items()}, counts))
+        block = share(docs.sparkSession, _query_block(queries.where(F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)) == number)))
         part = map_batches(rows, _search_shards(block, n_docs, max(n_words / max(n_docs, 1), 1e-9), k),
                            "query_id long, doc_id long, score double")
         found = part if found is None else found.union(part)
@@ -201,12 +201,12 @@ def search(docs: DataFrame, queries: DataFrame, n_docs: int, n_words: int, k: in
 
 def more_like_these(docs: DataFrame, queries: DataFrame, k: int = TOP, text: str = "text",
                     doc_id: str = "doc_id") -> DataFrame:
-    """``search`` with documents as queries, each asking for its characteristic terms.
+    """``search`` with documents as queries, each asking for all its words.
 
     A query document is searched for like any other, so it mostly leads its own
-    list. One whose terms no other document has gets no list.
+    list. One without words gets no list.
     """
     counts = checkpointed(document_counts(docs, text))
     n_docs = docs.count()
     n_words = counts.where("term = ''").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    return search(docs, characteristic_terms(queries, counts, n_docs, doc_id, text), n_docs, n_words, k, text, doc_id)
+    return search(docs, query_terms(queries, counts, doc_id, text), n_docs, n_words, k, text, doc_id)

@@ -187,29 +187,39 @@ def test_search_matches_full_scoring(spark):
     n, mean = len(texts), sum(map(lambda b: b.total(), bags)) / len(texts)
     df = Counter(term for bag in bags for term in bag)
     for query in range(0, len(texts), 10):
-        terms = sorted((t for t in bags[query] if df[t] > 1),
-                       key=lambda t: (-bags[query][t] * np.log((n + 1) / df[t]), t))[:search.QUERY_TERMS]
         scores = []
         for doc, bag in enumerate(bags):
             score = sum(np.log(1 + (n - df[t] + 0.5) / (df[t] + 0.5)) * bag[t] * 2.2
-                        / (bag[t] + 1.2 * (0.25 + 0.75 * bag.total() / mean)) for t in sorted(terms) if t in bag)
+                        / (bag[t] + 1.2 * (0.25 + 0.75 * bag.total() / mean)) for t in sorted(bags[query]) if t in bag)
             if score:
                 scores.append((-round(score, 9), doc))
         expected = [(i, doc) for i, (_, doc) in enumerate(sorted(scores)[:5], 1)]
         assert [(rank, doc) for rank, doc, _ in sorted(found.get(query, []))] == expected
 
 
-def test_wand_matches_full_scoring_on_long_lists():
+def test_shard_matches_full_scoring_on_long_lists():
     rng = random.Random(14)
     for _ in range(200):
         lists = [{doc: rng.choice([0.5, 1.0, rng.random() ** 4 * 9]) for doc in rng.sample(range(900), rng.randint(1, 500))}
-                 for _ in range(rng.randint(1, 6))]
+                 for _ in range(rng.randint(1, 30))]
         scores = Counter()
         for postings in lists:
             scores.update(postings)
         expected = sorted(scores, key=lambda doc: (-round(scores[doc], 9), doc))[:7]
-        found = search.top_documents([search.PostingList(sorted(postings.items())) for postings in lists], 7)
-        assert [-doc for _, doc in sorted(found, key=lambda x: (-round(x[0], 9), -x[1]))] == expected
+        shard = search.Shard([], {}, np.zeros(0), 0, 1.0)
+        rows = [(term, doc, score) for term, postings in enumerate(lists) for doc, score in postings.items()]
+        shard.fill(900, *map(np.array, zip(*rows, strict=True)), len(lists), rng.randint(0, len(lists)))
+        found = zip(*shard.top_documents(np.arange(len(lists)), 7), strict=True)
+        assert [doc for doc, _ in sorted(found, key=lambda x: (-round(x[1], 9), x[0]))][:7] == expected
+
+
+def test_search_in_several_passes(spark):
+    rng = random.Random(15)
+    docs = table(spark, [prose(rng, 60) for _ in range(80)])
+    counts = search.document_counts(docs)
+    queries = search.query_terms(docs, counts)
+    whole, parts = (sorted(search.search(docs, queries, 80, 4800, block_words=size).collect()) for size in (10**6, 2500))
+    assert len(whole) == 800 and whole == parts
 
 
 def test_repeated_passages(spark):
