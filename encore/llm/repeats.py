@@ -1,15 +1,15 @@
-"""Passages that repeat across documents, by content-defined chunking.
+"""Passages that repeat across documents, to the word.
 
-A gear rolling hash runs over each text. A chunk ends at a word where the hash
-is lowest among the neighbouring words, so chunk borders depend only on nearby
-content: text inserted earlier in a document moves no border after it. Chunks
-are compared by digest. Consecutive chunks that also stand in other documents
-form a passage.
+A passage is repeated where every stretch of MIN_WORDS words also stands in
+another document. Comparing the stretches at every word of a corpus would take
+far more room than the corpus, so two steps find them. First, each stretch
+is represented by one of the shorter word runs in it, its anchor: the one with the
+lowest hash. Equal stretches have equal anchors, and neighbouring stretches
+mostly share theirs, so there are few. Then only stretches whose anchor stands in
+several documents are compared.
 
 Words are what stands between ASCII white space; the kind and amount of white
-space does not matter. A passage of n words shared by two documents has all its
-borders in common but those in its first 7 and last 4 words, so copies of 50
-words and more leave well over MIN_WORDS in whole chunks.
+space does not matter.
 """
 
 from __future__ import annotations
@@ -26,59 +26,75 @@ from pyspark.sql import functions as F
 from encore.llm.texts import column_function, map_batches
 
 MIN_WORDS = 16
-NEIGHBOURS = 4
-# One pseudo-random number per byte value, from a multiplicative rule.
-GEAR = ((np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)).astype(np.uint16)
+SLICE = 256  # texts whose rows are put out together
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def gear_hash(data: np.ndarray) -> np.ndarray:
-    """The 16-bit gear hash h = 2 h + GEAR[byte] after every byte.
-
-    A byte leaves the hash after 16 steps, so the sum over the last 16 bytes is
-    built by doubling: 1, 2, 4, 8, then 16 bytes.
-    """
-    h = GEAR[data]
-    for step in (1, 2, 4, 8):
-        h = h + np.concatenate((np.zeros(min(step, len(h)), np.uint16), h[:-step] << np.uint16(step)))[:len(h)]
-    return h
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``length`` words, from the words' hashes."""
+    n = max(len(words) - length + 1, 0)
+    h = np.zeros(n, np.uint64)
+    for k in range(length):
+        h = h * _BASE + words[k:k + n]
+    h ^= h >> np.uint64(32)
+    return h * _BASE
 
 
-def chunks(text: str) -> tuple[np.ndarray, list[int]]:
-    """First word of every chunk, with the number of words at the end; digests."""
+def anchors(text: str, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the text's words, and the anchor of every stretch of ``min_words`` words."""
     words = text.encode("utf-8", "replace").split()
-    if not words:
-        return np.zeros(1, np.int64), []
-    joined = b" ".join(words)
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-    h = gear_hash(np.frombuffer(joined, np.uint8))[ends - 1].astype(np.int64)
-    lowest = np.ones(len(h), bool)
-    for k in range(1, min(NEIGHBOURS, len(h) - 1) + 1):
-        lowest[k:] &= h[k:] < h[:-k]
-        lowest[:-k] &= h[:-k] <= h[k:]
-    lowest[-1] = True
-    cuts = np.flatnonzero(lowest) + 1
-    borders = np.concatenate(([0], ends[cuts - 1] + 1)).tolist()
-    digests = [xxhash.xxh64_intdigest(joined[i:j - 1]) for i, j in zip(borders, borders[1:], strict=False)]
-    return np.concatenate(([0], cuts)), digests
-
-
-def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, texts = batch.column(0), batch.column(1)
-        for start in range(0, len(texts), 256):
-            row, first, words, digest = [], [], [], []
-            for i, text in enumerate(texts[start:start + 256], start):
-                borders, found = chunks(text.as_py() or "")
-                row.append(np.full(len(found), i))
-                first.append(borders[:-1])
-                words.append(np.diff(borders))
-                digest += found
-            yield pa.record_batch({
-                "digest": pa.array(np.array(digest, np.uint64).view(np.int64)),
-                "doc_id": ids.take(pa.array(np.concatenate(row))),
-                "first_word": pa.array(np.concatenate(first).astype(np.int32)),
-                "n_words": pa.array(np.concatenate(words).astype(np.int32))})
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    if len(words) < min_words:
+        return hashes, np.zeros(0, np.uint64)
+    length = (min_words + 1) // 2
+    runs = run_hashes(hashes, length)
+    n = len(words) - min_words + 1
+    lowest = runs[:n].copy()
+    for k in range(1, min_words - length + 1):
+        np.minimum(lowest, runs[k:k + n], out=lowest)
+    return hashes, lowest
+
+
+def _anchor_rows(min_words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, texts = batch.column(0), batch.column(1)
+            for start in range(0, len(texts), SLICE):
+                found = [np.unique(anchors(text.as_py() or "", min_words)[1]) for text in texts[start:start + SLICE]]
+                row = np.repeat(np.arange(start, start + len(found)), [len(x) for x in found])
+                yield pa.record_batch({"digest": pa.array(np.concatenate(found).view(np.int64)),
+                                       "doc_id": ids.take(pa.array(row))})
+
+    return run
+
+
+def _stretch_rows(min_words: int):
+    """The stretches of each text whose anchor is among the given ones."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, texts, shared = batch.columns
+            for start in range(0, len(texts), SLICE):
+                digests, places = [], []
+                for i in range(start, min(start + SLICE, len(texts))):
+                    words, lowest = anchors(texts[i].as_py() or "", min_words)
+                    chosen = np.flatnonzero(np.isin(lowest.view(np.int64), shared[i].values.to_numpy()))
+                    places.append(chosen)
+                    digests.append(run_hashes(words, min_words)[chosen])
+                row = np.repeat(np.arange(start, start + len(places)), [len(x) for x in places])
+                yield pa.record_batch({"digest": pa.array(np.concatenate(digests).view(np.int64)),
+                                       "doc_id": ids.take(pa.array(row)),
+                                       "first_word": pa.array(np.concatenate(places).astype(np.int32))})
+
+    return run
+
+
+def _in_several_documents(rows: DataFrame) -> DataFrame:
+    """``rows`` whose digest several documents have, with the smallest id among these."""
+    same = Window.partitionBy("digest")
+    return (rows.withColumn("first_doc_id", F.min("doc_id").over(same)).withColumn("last_doc_id", F.max("doc_id").over(same))
+            .where("first_doc_id <> last_doc_id").drop("last_doc_id"))
 
 
 def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
@@ -86,39 +102,38 @@ def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     """Every place of a passage that stands in several documents.
 
     Columns: doc_id, first_word and n_words (its place among the document's
-    words), first_doc_id (the smallest id among documents with the passage's
-    first chunk) and is_first (the place belongs to the documents that keep it).
-
-    A document has one row per run of at least ``min_words`` words; a document
-    without such a run has none. Repeats within one document do not count. Null
-    and empty texts have no words. Rows without doc_id are left alone, and rows
-    that share a doc_id count as one document.
+    words), first_doc_id (the smallest id among documents with the passage) and
+    is_first (the place belongs to the document that keeps it).
+
+    Every ``min_words`` words in a row of a passage stand so in first_doc_id.
+    Where the first document changes, a new passage starts, so passages can
+    overlap. A document without repeats has no row. Repeats within one document
+    do not count. Null and empty texts have no words. Rows without doc_id are
+    left alone, and rows that share a doc_id count as one document.
     """
-    rows = map_batches(docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long"), text),
-                       _chunk_rows, "digest long, doc_id long, first_word int, n_words int")
-    shared = (rows.groupBy("digest")
-              .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-              .where("first_doc_id <> last_doc_id").drop("last_doc_id"))
-    repeated = rows.join(shared, "digest").withColumn("is_first", F.expr("doc_id = first_doc_id"))
-    # Chunks of one run follow each other without a gap: first_word minus the
-    # words before it in the run is the same for all.
-    order = Window.partitionBy("doc_id", "is_first").orderBy("first_word")
-    return (repeated.dropDuplicates(["doc_id", "first_word"])
-            .withColumn("run", F.col("first_word") - F.sum("n_words").over(order) + F.col("n_words"))
-            .groupBy("doc_id", "is_first", "run")
-            .agg(F.min("first_word").alias("first_word"), F.sum("n_words").alias("n_words"),
-                 F.min_by("first_doc_id", "first_word").alias("first_doc_id"))
-            .where(F.col("n_words") >= min_words)
-            .select("doc_id", "first_word", "n_words", "first_doc_id", "is_first"))
+    texts = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    shared = (_in_several_documents(map_batches(texts, _anchor_rows(min_words), "digest long, doc_id long"))
+              .groupBy("doc_id").agg(F.collect_list("digest").alias("anchors")))
+    stretches = map_batches(texts.join(shared, "doc_id").select("doc_id", "text", "anchors"),
+                            _stretch_rows(min_words), "digest long, doc_id long, first_word int")
+    # Stretches of one passage start at neighbouring words: first_word minus
+    # the place in the order is the same for all.
+    order = Window.partitionBy("doc_id", "first_doc_id").orderBy("first_word")
+    return (_in_several_documents(stretches)
+            .withColumn("run", F.col("first_word") - F.dense_rank().over(order))
+            .groupBy("doc_id", "first_doc_id", "run")
+            .agg(F.min("first_word").alias("first_word"),
+                 (F.max("first_word") - F.min("first_word") + min_words).cast("long").alias("n_words"))
+            .select("doc_id", "first_word", "n_words", "first_doc_id", F.expr("doc_id = first_doc_id").alias("is_first")))
 
 
 def without_words(text: str, spans: list[dict]) -> str:
-    """``text`` without the given word ranges and the white space after them."""
+    """``text`` without the given word ranges, which may overlap, and the white space after them."""
     starts = [m.start() for m in _WORD.finditer(text)] + [len(text)]
     kept, at = [], 0
     for span in sorted(spans, key=lambda s: s["first_word"]):
         kept.append(text[at:starts[span["first_word"]]])
-        at = starts[span["first_word"] + span["n_words"]]
+        at = max(at, starts[span["first_word"] + span["n_words"]])
     return "".join(kept) + text[at:]
 
 

@@ -243,10 +243,19 @@ def test_repeated_passages(spark):
     assert middle not in cut[3] and middle not in cut[4]
 
 
-def test_chunk_borders_survive_insertions():
+def test_anchors_survive_insertions():
     text = prose(random.Random(8), 400)
-    before, after = set(repeats.chunks(text)[1]), repeats.chunks(f"new words here {text}")[1]
-    assert len([d for d in after if d not in before]) <= 3
+    before, after = set(repeats.anchors(text)[1]), set(repeats.anchors(f"new words here {text}")[1])
+    assert len(after - before) <= 3
+
+
+def test_repeated_words_are_a_passage(spark):
+    rng = random.Random(16)
+    ends = [prose(rng, 40) for _ in range(8)]
+    times = [("and ", 60), ("and ", 150), ("to and fro, ", 20), ("to and fro, ", 50)]
+    texts = [f"{ends[2 * i]} {words * n}{ends[2 * i + 1]}" for i, (words, n) in enumerate(times)]
+    found = {p.doc_id: (p.first_word, p.n_words, p.first_doc_id) for p in repeats.repeated_passages(table(spark, texts)).collect()}
+    assert found == {0: (40, 60, 0), 1: (40, 150, 0), 2: (40, 60, 2), 3: (40, 150, 2)}
 
 
 @needs_tokenizers
