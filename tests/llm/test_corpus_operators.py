@@ -258,6 +258,14 @@ def test_repeated_words_are_a_passage(spark):
     assert found == {0: (40, 60, 0), 1: (40, 150, 0), 2: (40, 60, 2), 3: (40, 150, 2)}
 
 
+def test_repeated_passages_are_cut_to_the_word(spark):
+    rng = random.Random(17)
+    shared, ends = prose(rng, 51), [prose(rng, 40) for _ in range(6)]
+    texts = [f"{ends[i]} {shared} {ends[i + 3]}" for i in range(3)]
+    cut = {r.doc_id: r.text for r in repeats.drop_repeated_passages(table(spark, texts)).collect()}
+    assert cut == {0: texts[0], 1: f"{ends[1]} {ends[4]}", 2: f"{ends[2]} {ends[5]}"}
+
+
 @needs_tokenizers
 def test_language_of_held_out_texts(spark):
     rng = random.Random(9)
