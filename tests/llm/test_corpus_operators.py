@@ -266,6 +266,15 @@ def test_repeated_passages_are_cut_to_the_word(spark):
     assert cut == {0: texts[0], 1: f"{ends[1]} {ends[4]}", 2: f"{ends[2]} {ends[5]}"}
 
 
+def test_short_lines_of_different_documents_are_no_passage(spark):
+    rng = random.Random(18)
+    texts = []
+    for i in range(300):
+        one, other = prose(rng, 15), prose(rng, 15)
+        texts += [f"{one} {i} {prose(rng, 30)}", f"{prose(rng, 30)} {i} {other}", f"{one} {other}"]
+    assert repeats.repeated_passages(table(spark, texts)).count() == 0
+
+
 @needs_tokenizers
 def test_language_of_held_out_texts(spark):
     rng = random.Random(9)
