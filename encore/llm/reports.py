@@ -1,17 +1,21 @@
 """Corpus reports over a data folder, one function (spark, data_dir) each.
 
 Tables read: documents (doc_id, text, lang, source, n_chars), benchmark
-(item_id, text), labels (doc_id, quality) and pages (page_id, url).
+(item_id, text), labels (doc_id, quality), pages (page_id, url) and embeddings
+(vec_id, embedding, label).
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm import (
     benchmark_overlap,
     byte_bpe,
+    importance,
     language,
     licenses,
     quality,
@@ -20,8 +24,11 @@ from encore.llm import (
     simhash,
     token_counts,
     url_rules,
+    vector_codes,
+    vector_neighbours,
 )
 from encore.llm.texts import share, tokenizer_file
+from encore.session import checkpointed
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER = "byte_bpe_50k.json"
@@ -104,3 +111,26 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the place."""
     return benchmark_overlap.benchmark_overlaps(
         _documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of every vector; the one with the group's smallest id is kept."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return vector_neighbours.near_duplicate_vectors(vectors).withColumn("kept", F.expr("vec_id = component_id"))
+
+
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A twentieth of the documents, drawn for their likeness to the benchmark's texts."""
+    drawn = importance.resample(_documents(spark, data_dir).select("doc_id", "text"),
+                                spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and error of every vector, the error of its whole label, and the codebooks' digest."""
+    rows, codebooks = vector_codes.compress(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    rows = checkpointed(rows)
+    by_label = rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
+    return rows.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
