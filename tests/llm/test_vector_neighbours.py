@@ -58,7 +58,7 @@ def test_segments_are_joined_by_tiles(monkeypatch, segment):
         expected = {i: n for i, (n, _) in all_pairs(vectors, 0.9).items() if n}
         assert found == expected
     else:
-        parts = [join(rows.take(range(*ends))) for ends in ((0, segment), (segment, len(vectors)), (0, len(vectors)))]
+        parts = [join(part) for part in (rows.slice(0, segment), rows.slice(segment), rows)]
         total = sum(sum(part["n_links"].to_pylist()) for part in parts)
         assert total == sum(n for n, _ in all_pairs(vectors, 0.9).values())
 
