@@ -6,6 +6,9 @@ accepts only 32-bit ids, and listener or artist ids here are 64-bit, so both
 sides are first numbered densely (``encore.operators.indexing``), the model is
 fitted on the indexes, and every output is mapped back to the original ids.
 
+A fitted model is two tables of vectors, one of listeners and one of artists, by
+their own ids. They can be written and read like any table.
+
 Block counts follow the number of ids (at least 10), so a fixed seed gives the
 same factors on a cluster of any size.
 """
@@ -15,159 +18,80 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.indexing import DenseIndex, dense_index
+from encore.operators.top_lists import best_items
 from encore.session import checkpointed
 
 IDS_PER_BLOCK = 100_000  # listeners or artists in one block of a fit
-MORE = 4  # a list that is not yet certain is asked for again, this many times as long
 INITIAL_PARAMS = {"rank": 10, "max_iter": 5, "reg_param": 0.01, "alpha": 1.0}
 _UIDX, _IIDX = "_uidx", "_iidx"
 
 
 @dataclass
 class FactorModel:
-    """A fitted ALS model plus the id <-> index maps it was fitted with."""
-    als: ALSModel
-    users: DenseIndex
-    items: DenseIndex
+    """Vectors of a fitted model: tables (listener, features) and (artist, features)."""
+    users: DataFrame
+    items: DataFrame
     params: dict = field(default_factory=dict)
-    user_col: str = "user_id"
-    item_col: str = "artist_id"
 
-    # -- factors ---------------------------------------------------------------
-    def user_factors(self) -> DataFrame:
-        return (self.als.userFactors.withColumnRenamed("id", _UIDX)
-                .join(self.users.table, _UIDX).select(self.user_col, "features"))
+    @property
+    def user_col(self) -> str:
+        return self.users.columns[0]
 
-    def item_factors(self) -> DataFrame:
-        return (self.als.itemFactors.withColumnRenamed("id", _IIDX)
-                .join(self.items.table, _IIDX).select(self.item_col, "features"))
+    @property
+    def item_col(self) -> str:
+        return self.items.columns[0]
 
     def factors(self) -> DataFrame:
         """kind ('user' or 'artist'), id (64-bit), features array<float>."""
-        return (self.user_factors().select(F.lit("user").alias("kind"),
-                                           F.col(self.user_col).alias("id"), "features")
-                .unionByName(self.item_factors().select(F.lit("artist").alias("kind"),
-                                                        F.col(self.item_col).alias("id"),
-                                                        "features")))
-
-    # -- scoring ---------------------------------------------------------------
-    def with_indexes(self, df: DataFrame) -> DataFrame:
-        """Inner-join the index maps: rows with an unknown listener or artist
-        (cold start) drop out here."""
-        return df.join(self.users.table, self.user_col).join(self.items.table, self.item_col)
-
-    def score_indexed(self, indexed: DataFrame, prediction_col: str = "prediction") -> DataFrame:
-        """Score rows that already carry this model's index columns (from
-        ``with_indexes``); lets many models share one join to the id maps."""
-        scored = self.als.copy().setPredictionCol("_pred").transform(indexed)
-        return scored.withColumn(prediction_col, F.col("_pred").cast("double")).drop("_pred")
+        users, items = (side.select(F.lit(kind).alias("kind"), F.col(side.columns[0]).alias("id"), "features")
+                        for kind, side in (("user", self.users), ("artist", self.items)))
+        return users.unionByName(items)
+
+    @classmethod
+    def of_factors(cls, factors: DataFrame, params: dict | None = None, user_col: str = "user_id",
+                   item_col: str = "artist_id") -> FactorModel:
+        """The model that ``factors`` came from."""
+        users, items = (factors.where(F.col("kind") == kind).select(F.col("id").alias(name), "features")
+                        for kind, name in (("user", user_col), ("artist", item_col)))
+        return cls(users, items, params or {})
 
     def score(self, pairs: DataFrame, prediction_col: str = "prediction") -> DataFrame:
         """Add the factor dot product as ``prediction_col`` (double); rows the
-        model cannot score are dropped."""
-        indexed = self.with_indexes(pairs)
-        scored = self.als.copy().setPredictionCol("_pred").transform(indexed)
-        return (scored.withColumn(prediction_col, F.col("_pred").cast("double"))
-                .select(*pairs.columns, prediction_col))
+        model cannot score (unknown listener or artist) are dropped."""
+        joined = (pairs.join(self.users.withColumnRenamed("features", "_x"), self.user_col)
+                  .join(self.items.withColumnRenamed("features", "_y"), self.item_col))
+        product = F.aggregate(F.zip_with("_x", "_y", lambda x, y: x.cast("double") * y), F.lit(0.0), lambda total, x: total + x)
+        return joined.withColumn(prediction_col, product).select(*pairs.columns, prediction_col)
 
     def transform(self, pairs: DataFrame) -> DataFrame:
         """``score`` under the name that Spark's own models use."""
         return self.score(pairs, "score")
 
-    # -- top-k -----------------------------------------------------------------
-    def _exact_top(self, side: str, keys: DataFrame, k: int, want: int,
-                   seen: DataFrame | None = None) -> DataFrame:
-        """Top ``k`` per key by score descending, ties by smaller id, exactly.
-
-        ``side='items'``: keys are listener indexes, candidates artists;
-        ``side='users'``: the reverse. ``keys`` holds the key indexes; ``want`` is
-        how many candidates to ask MLlib for first; ``seen`` (key idx,
-        candidate idx) pairs are removed before ranking.
-
-        MLlib scores key blocks against candidate blocks and keeps a bounded
-        top-n per key, so the key x candidate score matrix is never
-        materialised, but it breaks ties at the cut arbitrarily. A key's list
-        is accepted when MLlib returned every candidate, or when the last
-        returned score is below the k-th kept score (nothing unreturned can
-        tie into the list). Other keys are asked again for ``MORE`` times as many
-        candidates. Float ties are rare, so without ``seen`` this loop almost
-        always ends at once; it ends by log4(candidates / k) rounds at most.
-        Dense indexes follow id order, so "smaller index" is "smaller id".
-        """
-        if side == "items":
-            key, other, n_other = _UIDX, _IIDX, self.items.count
-            ask = self.als.recommendForUserSubset
-        else:
-            key, other, n_other = _IIDX, _UIDX, self.users.count
-            ask = self.als.recommendForItemSubset
-        done, pending = [], keys.select(key)
-        while True:
-            want = min(want, n_other)
-            # One MLlib pass per round: its candidates feed both the cut check
-            # and the ranking.
-            flat = (ask(pending, want).select(key, F.explode("recommendations").alias("r"))
-                    .select(key, F.col(f"r.{other}").alias(other), F.col("r.rating").alias("score"))
-                    .persist(StorageLevel.MEMORY_AND_DISK))
-            returned = flat.groupBy(key).agg(F.count(F.lit(1)).alias("_returned"),
-                                             F.min("score").alias("_last"))
-            kept = flat if seen is None else flat.join(seen, [key, other], "left_anti")
-            order = Window.partitionBy(key).orderBy(F.col("score").desc(), F.col(other))
-            ranked = checkpointed(kept.withColumn("rank", F.row_number().over(order).cast("int"))
-                                  .where(F.col("rank") <= k).select(key, other, "score", "rank"))
-            cut = ranked.groupBy(key).agg(F.count(F.lit(1)).alias("_n_kept"),
-                                          F.min("score").alias("_kth"))
-            exact = ((F.col("_returned") < want) | F.lit(want >= n_other)
-                     | ((F.col("_n_kept") == k) & (F.col("_last") < F.col("_kth"))))
-            pending = checkpointed(returned.join(cut, key, "left")
-                                   .where(~F.coalesce(exact, F.lit(False))).select(key))
-            flat.unpersist()
-            if pending.isEmpty():
-                done.append(ranked)
-                break
-            done.append(ranked.join(pending, key, "left_anti"))
-            want *= MORE
-        out = done[0]
-        for part in done[1:]:
-            out = out.unionByName(part)
-        return out.join(self.items.table, _IIDX).join(self.users.table, _UIDX)
-
     def top_items(self, k: int = 10) -> DataFrame:
         """For every training listener, the ``k`` best-scored training artists
         (score descending, ties by smaller artist id)."""
-        top = self._exact_top("items", self.users.table, k, k + 1)
-        return top.select(self.user_col, "rank", self.item_col, "score")
+        return best_items(self.users, self.items, k)
 
     def top_users(self, k: int = 10) -> DataFrame:
         """For every training artist, the ``k`` best-scored training listeners
         (score descending, ties by smaller listener id)."""
-        top = self._exact_top("users", self.items.table, k, k + 1)
-        return top.select(self.item_col, "rank", self.user_col, "score")
+        return best_items(self.items, self.users, k)
 
     def top_users_for_items(self, items: DataFrame, k: int = 10) -> DataFrame:
         """Top ``k`` listeners for the given artists (unknown ones skipped,
         repeats counted once)."""
-        keys = items.select(self.item_col).distinct().join(self.items.table, self.item_col)
-        top = self._exact_top("users", keys, k, k + 1)
-        return top.select(self.item_col, "rank", self.user_col, "score")
+        chosen = items.select(self.item_col).distinct()
+        return best_items(self.items.join(chosen, self.item_col, "left_semi"), self.users, k)
 
     def top_unseen_items(self, seen: DataFrame, k: int = 10) -> DataFrame:
         """For every training listener, the ``k`` best-scored training artists
-        that are not in ``seen`` (user, item) pairs.
-
-        Every listener first asks for a few more than ``k`` candidates. Only
-        those whose best artists are mostly seen ones ask again for more.
-        """
-        seen_train = checkpointed(seen.select(self.user_col, self.item_col).distinct()
-                                  .join(self.users.table, self.user_col)
-                                  .join(self.items.table, self.item_col)
-                                  .select(_UIDX, _IIDX))
-        return (self._exact_top("items", self.users.table, k, MORE * (k + 1), seen_train)
-                .select(self.user_col, "rank", self.item_col, "score"))
+        that are not in ``seen`` (user, item) pairs."""
+        return best_items(self.users, self.items, k, seen)
 
 
 def index_model_ids(train: DataFrame, user_col: str = "user_id",
@@ -175,14 +99,12 @@ def index_model_ids(train: DataFrame, user_col: str = "user_id",
     """Dense 32-bit indexes of the training listeners and artists.
 
     Fails with a clear message when either side has more ids than 32 bits
-    can number. The small index tables are cached: every model output is
-    joined back through them.
+    can number. The small index tables are written, since every fit joins them
+    before and after.
     """
     users = dense_index(train, user_col, idx_col=_UIDX, what="listeners")
     items = dense_index(train, item_col, idx_col=_IIDX, what="artists")
-    users.table.cache()
-    items.table.cache()
-    return users, items
+    return tuple(DenseIndex(checkpointed(side.table), side.count) for side in (users, items))
 
 
 def blocks_for(n_ids: int) -> int:
@@ -218,4 +140,6 @@ def fit_factor_model(train: DataFrame, rank: int = 10, max_iter: int = 5,
         rows.unpersist()
     params = {"rank": rank, "max_iter": max_iter, "reg_param": reg_param, "alpha": alpha,
               "seed": seed, "num_blocks": num_blocks}
-    return FactorModel(model, users, items, params, user_col, item_col)
+    own = [checkpointed(factors.withColumnRenamed("id", idx).join(side.table, idx).select(col, "features"))
+           for factors, side, idx, col in ((model.userFactors, users, _UIDX, user_col), (model.itemFactors, items, _IIDX, item_col))]
+    return FactorModel(*own, params)

@@ -16,6 +16,7 @@ from pyspark.ml.param.shared import HasPredictionCol, Param, Params, TypeConvert
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.operators.factor_model import FactorModel
 from encore.operators.ranking import top_k
 
 
@@ -67,6 +68,12 @@ class PopularityModel(Model, _PopularityParams):
                 .drop("share")
                 .select(*dataset.columns, pred))
 
+    def as_factors(self, users: DataFrame) -> FactorModel:
+        """The same scores as products of vectors with one component, for ``users``
+        and the artists seen in training."""
+        return FactorModel(users.withColumn("features", F.array(F.lit(1.0))),
+                           self.shares.select(self.getOrDefault(self.itemCol), F.array("share").alias("features")))
+
     def top(self, k: int = 10) -> DataFrame:
         """The ``k`` largest shares, ties by smaller id, with rank 1..k.
 

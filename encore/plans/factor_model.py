@@ -12,14 +12,19 @@ from pyspark.sql import functions as F
 
 from encore.operators import evaluation as ev
 from encore.operators.factor_model import INITIAL_PARAMS, FactorModel, fit_factor_model
+from encore.operators.list_quality import list_summary
 from encore.operators.popularity import Popularity
 from encore.operators.sampling import artist_subset, sample_negatives
 from encore.operators.split import scorable
-from encore.operators.tuning import GridResult, grid_search, grid_trials, summary_row, to_metric_rows
+from encore.operators.top_lists import best_items
+from encore.operators.tuning import summary_row
 from encore.plans.common import SEED, catalogue_ids, clean, of_split, splits
+from encore.plans.recommender import tuned_run, written_model
+from encore.session import checkpointed, new_work_dir
 from encore.sources.tables import read_artists
 
 HELD_OUT = ("dev", "test")
+LIST_LENGTH = 10
 
 
 def initial_model(split: DataFrame, **overrides) -> FactorModel:
@@ -109,46 +114,42 @@ def als_dev_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return _factor_rmse(initial_model(split), split, "dev")
 
 
-def tune(spark: SparkSession, data_dir: str, split: DataFrame,
-         grid: dict | None = None) -> tuple[GridResult, DataFrame]:
-    """Grid search on train/dev; returns the result and the dev negatives."""
-    base = initial_model(split)
-    negatives = shared_negatives(spark, data_dir, split, "dev").cache()
-    result = grid_search(spark, of_split(split, "train"), of_split(split, "dev"), negatives,
-                         grid_trials(grid), seed=SEED, indexes=(base.users, base.items))
-    return result, negatives
-
-
-def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 16-point grid plus the initial model, scored by dev AUC."""
-    result, _ = tune(spark, data_dir, splits(spark, data_dir))
-    return result.trials
+def als_grid_search(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
+    """The 16-point grid plus the initial model, scored by dev AUC. The chosen
+    model is kept for the reports on test."""
+    return spark.read.parquet(f"{tuned_run(spark, data_dir, grid)}/grid")
 
 
 def model_comparison_on_test(spark: SparkSession, data_dir: str,
                              grid: dict | None = None) -> DataFrame:
     """Test AUC and RMSE of the tuned model next to popularity's test AUC,
     both AUCs against one shared negative set."""
-    split = splits(spark, data_dir)
-    result, _ = tune(spark, data_dir, split, grid)
-    model = result.chosen
-    test = of_split(split, "test")
-    negatives = shared_negatives(spark, data_dir, split, "test").cache()
-    factor = ev.mean_auc(ev.model_user_auc(model, test, negatives)).collect()[0]
-    rmse = _factor_rmse(model, split, "test").collect()[0]
-    popularity = Popularity().fit(of_split(split, "train"))
-    pop = ev.mean_auc(ev.model_user_auc(popularity, test, negatives)).collect()[0]
-    return to_metric_rows(spark, [
-        ("factor_model", "auc", factor["n_pairs"] or 0, factor["mean_auc"]),
-        ("factor_model", "rmse", rmse["n_rows"], rmse["rmse"]),
-        ("popularity", "auc", pop["n_pairs"] or 0, pop["mean_auc"]),
-    ])
-
-
-def als_heldout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    metrics = spark.read.parquet(f"{tuned_run(spark, data_dir, grid)}/metrics")
+    return metrics.select("model", "metric", "n", "value")
+
+
+def als_heldout_report(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
     """Each listener's test artists by name, scored by the tuned model."""
-    split = splits(spark, data_dir)
-    result, _ = tune(spark, data_dir, split)
-    names = read_artists(spark, data_dir).distinct()
-    scored = result.chosen.score(of_split(split, "test").select("user_id", "artist_id"), "score")
-    return scored.join(names, "artist_id").select("user_id", "artist_id", "artist_name", "score")
+    report = spark.read.parquet(f"{tuned_run(spark, data_dir, grid)}/heldout_report")
+    return report.select("user_id", "artist_id", "artist_name", "score")
+
+
+def top_ten_quality(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
+    """Precision, recall, NDCG and number of artists of every model's ten-artist
+    lists, judged by the artists that listeners have in test only. The lists are
+    written."""
+    run = tuned_run(spark, data_dir, grid)
+    split = spark.read.parquet(f"{run}/splits").select("user_id", "artist_id", "scrobbles", "split")
+    known = split.where("split <> 'test'").select("user_id", "artist_id")
+    wanted = checkpointed(of_split(split, "test").select("user_id", "artist_id").distinct()
+                          .join(known, ["user_id", "artist_id"], "left_anti"))
+    judged = wanted.select("user_id").distinct()
+    models = {"popularity": Popularity().fit(of_split(split, "train")).as_factors(judged),
+              "initial": written_model(spark, run, "factors"), "tuned": written_model(spark, run, "chosen_factors")}
+    folder, rows = new_work_dir(spark, "top-ten-lists"), []
+    for name, model in models.items():
+        lists = best_items(model.users.join(judged, "user_id", "left_semi"), model.items, LIST_LENGTH, known)
+        lists.write.parquet(f"{folder}/{name}")
+        quality = list_summary(spark.read.parquet(f"{folder}/{name}"), wanted, LIST_LENGTH)
+        rows.append(quality.select(F.lit(name).alias("model"), "*"))
+    return rows[0].union(rows[1]).union(rows[2])

@@ -16,9 +16,9 @@ def fitted(spark, sf001):
     split = splits(spark, sf001).cache()
     model = M.initial_model(split)
     users = {r["user_id"]: np.array(r["features"], dtype=np.float64)
-             for r in model.user_factors().collect()}
+             for r in model.users.collect()}
     items = {r["artist_id"]: np.array(r["features"], dtype=np.float64)
-             for r in model.item_factors().collect()}
+             for r in model.items.collect()}
     train = [tuple(r) for r in of_split(split, "train").select("user_id", "artist_id", "scrobbles").collect()]
     played = {(r[0], r[1]) for r in split.select("user_id", "artist_id").collect()}
     return split, model, users, items, train, played
@@ -81,7 +81,7 @@ def test_top_unseen_items_skip_played(fitted):
     ids = np.array(sorted(items))
     y = np.stack([items[i] for i in ids])
     got: dict = {}
-    seen_df = model.users.table.sparkSession.createDataFrame(sorted(played), "user_id long, artist_id long")
+    seen_df = model.users.sparkSession.createDataFrame(sorted(played), "user_id long, artist_id long")
     for r in model.top_unseen_items(seen_df, 10).collect():
         got.setdefault(r["user_id"], []).append((r["rank"], r["artist_id"], r["score"]))
     for u, recs in got.items():
@@ -174,7 +174,7 @@ def test_ties_at_the_cut_go_to_smaller_ids(spark):
     rows += [(u, c, 2) for u in range(0, 30, 2) for c in range(100, 105)]
     train = spark.createDataFrame(rows, "user_id long, artist_id long, scrobbles long")
     model = fit_factor_model(train, rank=4, max_iter=3)
-    clones = {r["artist_id"]: tuple(r["features"]) for r in model.item_factors().collect()
+    clones = {r["artist_id"]: tuple(r["features"]) for r in model.items.collect()
               if r["artist_id"] >= 100}
     assert len(set(clones.values())) == 1
     for k in (1, 3, 12, 22):
