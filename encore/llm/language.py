@@ -45,6 +45,11 @@ def pieces(rank_file: bytes) -> list[str]:
     return sorted(found)
 
 
+def spans(word: str) -> list[str]:
+    """A word in stretches of at most SPAN characters, which are cut on their own."""
+    return [word[i:i + SPAN] for i in range(0, len(word), SPAN)]
+
+
 def _codes(words: list[str]) -> np.ndarray:
     """Code points, one row per word, filled up with zeros."""
     width = max(map(len, words), default=1)
@@ -97,25 +102,22 @@ class PieceModel:
 
     def log_probabilities(self, words: list[str]) -> np.ndarray:
         """Log of each word's probability in each language."""
-        spans, owner = [], []
-        for at, word in enumerate(words):
-            for i in range(0, len(word), SPAN):
-                spans.append(word[i:i + SPAN])
-                owner.append(at)
-        lengths = np.fromiter(map(len, spans), np.int64, len(spans))
+        parts = [(part, at) for at, word in enumerate(words) for part in spans(word)]
+        stretches, owner = [part for part, _ in parts], [at for _, at in parts]
+        lengths = np.fromiter(map(len, stretches), np.int64, len(stretches))
         logs = np.zeros((len(words), len(self.languages)))
         for low in range(0, SPAN, 6):  # words of like length together
             alike = np.flatnonzero((lengths > low) & (lengths <= low + 6))
             for i in range(0, len(alike), WORDS):
                 chosen = alike[i:i + WORDS]
-                total = self.forward(_codes([spans[k] for k in chosen.tolist()]))
+                total = self.forward(_codes([stretches[k] for k in chosen.tolist()]))
                 found = total[lengths[chosen], np.arange(len(chosen))]
                 np.add.at(logs, np.array(owner)[chosen], np.log(np.maximum(found, 1e-300)))
         return logs
 
     def expected_pieces(self, words: list[str], times: np.ndarray, language: int) -> np.ndarray:
-        """How often each piece is expected in the words, over all ways to cut them."""
-        codes = _codes([word[:SPAN] for word in words])
+        """How often each piece is expected in the stretches, over all ways to cut them."""
+        codes = _codes(words)
         lengths, total = (codes > 0).sum(axis=1), self.forward(codes)[:, :, language]
         every, weights = np.arange(len(words)), self.weights[:, language]
         after = np.zeros_like(total)
@@ -153,7 +155,11 @@ def _count_pieces(shared: Broadcast):
             for text, lang in zip(*batch.columns, strict=True):
                 words.setdefault(lang.as_py(), Counter()).update(_LETTERS.findall(text.as_py().lower()))
             for lang, found in words.items():
-                every, times = [f" {word}" for word in found], np.fromiter(found.values(), np.float64)
+                parts: Counter = Counter()
+                for word, n in found.items():
+                    for part in spans(f" {word}"):
+                        parts[part] += n
+                every, times = list(parts), np.fromiter(parts.values(), np.float64)
                 for i in range(0, len(every), WORDS):
                     counts = model.expected_pieces(every[i:i + WORDS], times[i:i + WORDS], model.languages.index(lang))
                     seen = np.flatnonzero(counts)
