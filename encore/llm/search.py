@@ -3,11 +3,14 @@
 Documents are searched in shards, one per batch of rows that a task reads. A
 shard's inverted index holds the terms of the queries, with each posting's
 score. A query adds up its rare terms for all documents at once. Its common
-terms have the long posting lists and add little each, so they are added only
-for documents that can still reach the top k: those whose score so far, with
-the highest scores of all terms to come, is not below the k-th best. Scores use
-document counts and lengths of the whole table, so the shards' top k merge into
-the exact top k.
+terms have the long posting lists and add little each. For them the shard's
+documents are cut into blocks, and each term's highest score in each block is
+kept (block-max WAND; Ding and Suel, "Faster Top-k Document Retrieval Using
+Block-Max Indexes", 2011). Blocks are visited from the highest bound down until
+a bound is below the k-th best score. In a block, a term is added only for
+documents that can still reach that score with the block's highest scores of all
+terms to come. Scores use document counts and lengths of the whole table, so
+the shards' top k merge into the exact top k.
 
 Queries go to the executors in blocks of bounded size; each block is one pass.
 """
@@ -32,6 +35,8 @@ TOP = 10
 K1, B = 1.2, 0.75
 BLOCK_WORDS = 4_000_000  # distinct words of all queries in one pass
 COMMON = 0.1  # share of the documents that hold a common term
+BLOCK_DOCS = 64  # documents that share a bound
+FIRST_BLOCKS = 16  # blocks of the first visit; each later one takes twice as many
 STEP = 8  # common terms added between two looks at which documents are left
 _SLACK = 1 + 1e-9  # bounds are sums in another order than scores
 _TERM = re.compile(r"[^\W_]+")
@@ -105,7 +110,8 @@ class Shard:
         self.rows = np.zeros((n_terms - common, n_docs))  # common terms: a score for every document
         often = terms >= common
         self.rows[terms[often] - common, docs[often]] = scores[often]
-        self.highest = self.rows.max(axis=1, initial=0)
+        if n_docs:
+            self.highest = np.maximum.reduceat(self.rows, np.arange(0, n_docs, BLOCK_DOCS), axis=1)
 
     def top_documents(self, terms: np.ndarray, k: int, least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
         """Documents and their scores: all that are among the k best, and no score below ``least``.
@@ -120,17 +126,34 @@ class Shard:
             total = np.bincount(np.concatenate([self.docs[i:j] for i, j in spans]),
                                 np.concatenate([self.scores[i:j] for i, j in spans]), self.n_docs)
         rest = terms[split:] - self.common
-        to_come = np.append(np.cumsum(self.highest[rest][::-1])[::-1], 0.0)
-        left = np.arange(self.n_docs)
+        to_come = np.zeros((len(rest) + 1, self.highest.shape[1]))  # by block, after each common term
+        to_come[:-1] = np.cumsum(self.highest[rest][::-1], axis=0)[::-1]
+        bound = (np.maximum.reduceat(total, np.arange(0, self.n_docs, BLOCK_DOCS)) + to_come[0]) * _SLACK
+        order, found, scores = np.argsort(-bound), np.zeros(0, np.int64), np.zeros(0)
+        at, more = 0, FIRST_BLOCKS
+        while at < len(order) and bound[order[at]] >= least:
+            blocks = order[at:at + more]
+            docs = (blocks[bound[blocks] >= least, None] * BLOCK_DOCS + np.arange(BLOCK_DOCS)).ravel()
+            docs, so_far = self.add_common(docs[docs < self.n_docs], total, rest, to_come, k, least)
+            found, scores = np.concatenate((found, docs)), np.concatenate((scores, so_far))
+            if len(scores) > k:
+                least = max(least, np.partition(scores, -k)[-k])
+            at, more = at + more, 2 * more
+        kept = (scores > 0) & (scores >= least)
+        return found[kept], scores[kept]
+
+    def add_common(self, docs: np.ndarray, total: np.ndarray, rest: np.ndarray, to_come: np.ndarray, k: int,
+                   least: float) -> tuple[np.ndarray, np.ndarray]:
+        """Full scores of the documents that may reach the k best among ``docs``, and ``least``."""
+        total, block = total[docs], docs // BLOCK_DOCS
         for at in range(0, len(rest) + STEP, STEP):
             if len(total) > k:
                 least = max(least, np.partition(total, -k)[-k])
-            able = (total + to_come[min(at, len(rest))]) * _SLACK >= least
-            left, total = left[able], total[able]
+            able = (total + to_come[min(at, len(rest)), block]) * _SLACK >= least
+            docs, total, block = docs[able], total[able], block[able]
             for row in rest[at:at + STEP]:
-                total += self.rows[row][left]
-        found = (total > 0) & (total >= least)
-        return left[found], total[found]
+                total += self.rows[row][docs]
+        return docs, total
 
 
 def _search_shards(block: Broadcast, n_docs: int, mean_length: float, k: int):

@@ -197,7 +197,8 @@ def test_search_matches_full_scoring(spark):
         assert [(rank, doc) for rank, doc, _ in sorted(found.get(query, []))] == expected
 
 
-def test_shard_matches_full_scoring_on_long_lists():
+def test_shard_matches_full_scoring_on_long_lists(monkeypatch):
+    monkeypatch.setattr(search, "FIRST_BLOCKS", 2)
     rng = random.Random(14)
     for _ in range(200):
         lists = [{doc: rng.choice([0.5, 1.0, rng.random() ** 4 * 9]) for doc in rng.sample(range(900), rng.randint(1, 500))}
@@ -213,6 +214,18 @@ def test_shard_matches_full_scoring_on_long_lists():
         assert [doc for doc, _ in sorted(found, key=lambda x: (-round(x[1], 9), x[0]))][:7] == expected
 
 
+def test_blocks_below_the_list_are_not_visited(monkeypatch):
+    monkeypatch.setattr(search, "FIRST_BLOCKS", 1)
+    shard, visited = search.Shard([], {}, np.zeros(0), 0, 1.0), []
+    docs = np.arange(6400)
+    shard.fill(6400, np.repeat([0, 1], 6400), np.tile(docs, 2), np.tile(1.0 / (1 + docs // search.BLOCK_DOCS), 2), 2, 0)
+    add = shard.add_common
+    monkeypatch.setattr(shard, "add_common", lambda docs, *rest: visited.append(len(docs)) or add(docs, *rest))
+    found, scores = shard.top_documents(np.array([0, 1]), 10)
+    assert sorted(found) == list(range(search.BLOCK_DOCS)) and set(scores) == {2.0}
+    assert visited == [search.BLOCK_DOCS]
+
+
 def test_search_in_several_passes(spark):
     rng = random.Random(15)
     docs = table(spark, [prose(rng, 60) for _ in range(80)])
