@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, data_dir) and returns the documents it keeps,
 with the columns of the table documents; the last returns their token ids.
 Stages are joined by Parquet tables in the session's shared folder.
+
+Every stage takes an empty table, null in any column, repeated rows and further
+columns, which it passes on unless it says otherwise. Rows without doc_id stay.
 """
 
 from __future__ import annotations
@@ -17,19 +20,20 @@ from encore.session import new_work_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sets each document's language; documents without one (no letters) go."""
+    """Sets each document's language; documents without one (null or no letters) go."""
     model = language.learn_languages(docs, tokenizer_file(RANKS))
     found = language.add_language(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
+    """Keeps the document with the smallest id of each group of near duplicates.
+    Texts without words, null included, are one group."""
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cuts passages that an earlier document has."""
+    """Cuts passages that an earlier document has; the document itself stays."""
     return repeats.drop_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -39,7 +43,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document."""
+    """Token ids of each document, with its id, language and source; a null text has none."""
     ids = byte_bpe.add_token_ids(docs, share(spark, tokenizer_file(RANKS)))
     return ids.select("doc_id", "lang", "source", "n_tokens", "token_ids")
 

@@ -7,12 +7,16 @@ iterations, regularisation 0.01, alpha 1 and seed 42.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import evaluation as ev
+from encore.operators.bootstrap import mean_intervals
 from encore.operators.factor_model import INITIAL_PARAMS, FactorModel, fit_factor_model
-from encore.operators.list_quality import list_summary
+from encore.operators.list_quality import list_quality, list_summary
 from encore.operators.popularity import Popularity
 from encore.operators.sampling import artist_subset, sample_negatives
 from encore.operators.split import scorable
@@ -134,11 +138,8 @@ def als_heldout_report(spark: SparkSession, data_dir: str, grid: dict | None = N
     return report.select("user_id", "artist_id", "artist_name", "score")
 
 
-def top_ten_quality(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
-    """Precision, recall, NDCG and number of artists of every model's ten-artist
-    lists, judged by the artists that listeners have in test only. The lists are
-    written."""
-    run = tuned_run(spark, data_dir, grid)
+def _judged_lists(spark: SparkSession, run: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """What listeners have in test only, and every model's written lists for them."""
     split = spark.read.parquet(f"{run}/splits").select("user_id", "artist_id", "scrobbles", "split")
     known = split.where("split <> 'test'").select("user_id", "artist_id")
     wanted = checkpointed(of_split(split, "test").select("user_id", "artist_id").distinct()
@@ -146,10 +147,44 @@ def top_ten_quality(spark: SparkSession, data_dir: str, grid: dict | None = None
     judged = wanted.select("user_id").distinct()
     models = {"popularity": Popularity().fit(of_split(split, "train")).as_factors(judged),
               "initial": written_model(spark, run, "factors"), "tuned": written_model(spark, run, "chosen_factors")}
-    folder, rows = new_work_dir(spark, "top-ten-lists"), []
+    folder, lists = new_work_dir(spark, "top-ten-lists"), {}
     for name, model in models.items():
-        lists = best_items(model.users.join(judged, "user_id", "left_semi"), model.items, LIST_LENGTH, known)
-        lists.write.parquet(f"{folder}/{name}")
-        quality = list_summary(spark.read.parquet(f"{folder}/{name}"), wanted, LIST_LENGTH)
-        rows.append(quality.select(F.lit(name).alias("model"), "*"))
-    return rows[0].union(rows[1]).union(rows[2])
+        best_items(model.users.join(judged, "user_id", "left_semi"), model.items, LIST_LENGTH,
+                   known).write.parquet(f"{folder}/{name}")
+        lists[name] = spark.read.parquet(f"{folder}/{name}")
+    return wanted, lists
+
+
+def top_ten_quality(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
+    """Precision, recall, NDCG and number of artists of every model's ten-artist
+    lists, judged by the artists that listeners have in test only. The lists are
+    written."""
+    wanted, lists = _judged_lists(spark, tuned_run(spark, data_dir, grid))
+    return reduce(DataFrame.union, [list_summary(table, wanted, LIST_LENGTH).select(F.lit(name).alias("model"), "*")
+                                    for name, table in lists.items()])
+
+
+def model_gap_confidence(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
+    """Mean gap between every two models in AUC, recall and NDCG on test, with
+    its 95 % interval for listeners drawn anew."""
+    run = tuned_run(spark, data_dir, grid)
+    wanted, lists = _judged_lists(spark, run)
+    splits_, negatives = spark.read.parquet(f"{run}/splits"), spark.read.parquet(f"{run}/negatives_test")
+    scorers = {"popularity": Popularity().fit(of_split(splits_, "train")),
+               "initial": written_model(spark, run, "factors"), "tuned": written_model(spark, run, "chosen_factors")}
+    values = []
+    for name, model in scorers.items():
+        auc = ev.with_auc(ev.model_user_auc(model, of_split(splits_, "test"), negatives))
+        quality = list_quality(lists[name], wanted, LIST_LENGTH)
+        values += [table.select("user_id", F.lit(metric).alias("metric"), F.lit(name).alias("model"), F.col(metric).alias("value"))
+                   for table, metric in ((auc, "auc"), (quality, "recall"), (quality, "ndcg"))]
+    pairs = list(combinations(scorers, 2))
+    gaps = checkpointed(
+        reduce(DataFrame.union, values).groupBy("user_id", "metric").pivot("model", list(scorers)).agg(F.first("value"))
+        .select("user_id", "metric", F.explode(F.array(*[
+            F.struct(F.lit(a).alias("model_a"), F.lit(b).alias("model_b"), (F.col(b) - F.col(a)).alias("gap"))
+            for a, b in pairs])).alias("pair")).select("user_id", "metric", "pair.*").where("gap is not null"))
+    by = ["metric", "model_a", "model_b"]
+    every = spark.createDataFrame([(metric, *pair) for metric in ("auc", "recall", "ndcg") for pair in pairs], by)
+    return every.join(mean_intervals(gaps, by, "gap", "user_id"), by, "left").select(
+        *by, F.coalesce("n", F.lit(0)).alias("n_users"), F.col("mean").alias("gap"), "low", "high")

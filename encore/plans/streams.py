@@ -9,7 +9,7 @@ read at any time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.operators.clean import clean_interactions
@@ -92,6 +92,31 @@ FROM valid GROUP BY 1, 2
 """
 
 
+def trending_artists_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten artists a day with unusually many listeners, next to the week before.
+
+    An artist has one row a day here, however many listens it has."""
+    daily = stream_artist_daily_plays(spark, data_dir).withColumn("n", F.unix_date("day"))
+    week = Window.partitionBy("artist_id").orderBy("n").rangeBetween(-7, -1)
+    usual = F.coalesce(F.sum("listeners").over(week), F.lit(0)) / 7
+    trend = F.round((F.col("listeners") - F.col("usual")) / F.sqrt(F.col("usual") + 1), 6)
+    order = Window.partitionBy("day").orderBy(F.desc("trend"), "artist_id")
+    return (daily.withColumn("usual", usual).withColumn("trend", trend).where("trend > 0")
+            .withColumn("rank", F.row_number().over(order)).where("rank <= 10")
+            .select("day", "rank", "artist_id", "listeners", "usual", "trend"))
+
+
+TRENDING_ARTISTS_STREAM_SQL = _DATED_SQL + """
+, daily AS (SELECT artist_id, CAST(timezone('UTC', played_at) AS DATE) AS day, COUNT(DISTINCT user_id) AS listeners
+            FROM valid GROUP BY 1, 2),
+usual AS (SELECT a.*, COALESCE((SELECT SUM(b.listeners) FROM daily b WHERE b.artist_id = a.artist_id
+                                AND b.day BETWEEN a.day - 7 AND a.day - 1), 0) / 7.0::DOUBLE AS usual FROM daily a),
+trends AS (SELECT *, ROUND((listeners - usual) / SQRT(usual + 1), 6) AS trend FROM usual)
+SELECT day, ROW_NUMBER() OVER (PARTITION BY day ORDER BY trend DESC, artist_id) AS rank, artist_id, listeners, usual, trend
+FROM trends WHERE trend > 0 QUALIFY rank <= 10
+"""
+
+
 def stream_popularity_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's share of all plays, kept current from the stream."""
     job = _job(spark, "artist-plays")

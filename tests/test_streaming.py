@@ -144,3 +144,8 @@ def test_merge_matches_sql(spark, sf001):
 
 def test_shares_match_sql(spark, sf001):
     assert_same(P.stream_popularity_shares(spark, sf001), sf001, P.STREAM_POPULARITY_SHARES_SQL)
+
+
+def test_trending_artists(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        assert assert_same(P.trending_artists_stream(spark, folder), folder, P.TRENDING_ARTISTS_STREAM_SQL) > 0
