@@ -256,10 +256,27 @@ def test_repeated_passages(spark):
     assert middle not in cut[3] and middle not in cut[4]
 
 
-def test_anchors_survive_insertions():
-    text = prose(random.Random(8), 400)
-    before, after = set(repeats.anchors(text)[1]), set(repeats.anchors(f"new words here {text}")[1])
-    assert len(after - before) <= 3
+def test_chunks_survive_insertions():
+    words = repeats.word_hashes(prose(random.Random(8), 400))
+    longer = np.concatenate([repeats.word_hashes("new words here"), words])
+    before, after = (set(repeats.chunk_digests(w, repeats.borders(w, 11))) for w in (words, longer))
+    assert len(before) > 40 and len(after - before) <= 3
+
+
+@pytest.mark.parametrize("min_words", [5, 16, 45])
+def test_repeated_passages_match_all_stretches(spark, min_words):
+    rng = random.Random(19)
+    parts = [prose(rng, rng.choice([3, 9, 20, 46, 70])) for _ in range(25)] + ["to and fro " * 30, "and " * 80, "漢字仮名交じり文" * 9]
+    texts = [" ".join(rng.choices(parts, k=6)) + prose(rng, 5) for _ in range(40)] + ODD
+    places = {}
+    for i, text in enumerate(texts):
+        words = re.findall("[漢字仮名交じり文]|[^ \n\t漢字仮名交じり文]+", text or "")
+        for at in range(len(words) - min_words + 1):
+            places.setdefault(tuple(words[at:at + min_words]), set()).add((i, at))
+    expected = {(i, at, min(same)[0]) for same in places.values() if len({i for i, _ in same}) > 1 for i, at in same}
+    found = repeats.repeated_passages(table(spark, texts).repartition(3), min_words=min_words).collect()
+    assert {(p.doc_id, at, p.first_doc_id) for p in found
+            for at in range(p.first_word, p.first_word + p.n_words - min_words + 1)} == expected
 
 
 def test_repeated_words_are_a_passage(spark):
