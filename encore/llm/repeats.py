@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.texts import column_function, map_batches
-from encore.session import checkpointed
 
 MIN_WORDS = 45  # passages of 50 words, whose ends may have grown together with their surroundings
 SLICE = 256  # texts whose rows are put out together
@@ -150,12 +149,12 @@ def _stretch_rows(min_words: int):
 def _in_several_documents(rows: DataFrame) -> DataFrame:
     """``rows`` whose digest several documents have, with the smallest id among these.
 
-    Ids are combined before the shuffle and joined back, so the rows of a very
-    common passage need not meet in one task.
+    A window moves each row once. An aggregate joined back would split the rows
+    of a very common passage over tasks, but takes twice the room on disk.
     """
-    several = (rows.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-               .where("first_doc_id <> last_doc_id").drop("last_doc_id"))
-    return rows.join(several, "digest")
+    same = Window.partitionBy("digest")
+    return (rows.withColumn("first_doc_id", F.min("doc_id").over(same)).withColumn("last_doc_id", F.max("doc_id").over(same))
+            .where("first_doc_id <> last_doc_id").drop("last_doc_id"))
 
 
 def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
@@ -173,8 +172,8 @@ def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     left alone, and rows that share a doc_id count as one document.
     """
     texts = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    shared = checkpointed(_in_several_documents(map_batches(texts, _chunk_rows(min_words), "digest long, doc_id long"))
-                          .groupBy("doc_id").agg(F.collect_set("digest").alias("chunks")))
+    shared = (_in_several_documents(map_batches(texts, _chunk_rows(min_words), "digest long, doc_id long"))
+              .groupBy("doc_id").agg(F.collect_list("digest").alias("chunks")))
     stretches = map_batches(texts.join(shared, "doc_id").select("doc_id", "text", "chunks"),
                             _stretch_rows(min_words), "digest long, doc_id long, first_word int")
     # Stretches of one passage start at neighbouring words: first_word minus
