@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from encore.functions.text import name_key
 from encore.operators import clean as ops
 from encore.operators.indexing import dense_index
+from encore.operators.near_names import near_names
 from encore.operators.sampling import artist_subset as pick_artists
 from encore.operators.split import history_size_buckets as size_buckets
 from encore.plans.common import catalogue_ids, clean
@@ -232,6 +233,11 @@ FROM keyed WHERE name_key <> '' GROUP BY name_key HAVING COUNT(DISTINCT artist_i
 """
 
 
+def near_artist_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artist names that may be misspellings of one another, as each spelling splits an artist's plays."""
+    return near_names(read_artists(spark, data_dir).select(name_key(F.col("artist_name")).alias("name_key")), "name_key")
+
+
 def artist_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three played artists picked by seeded hash (seed 42), ranked 1..3."""
     return pick_artists(clean(spark, data_dir), k=3, seed=42)
