@@ -49,10 +49,30 @@ TEMPLATES = [
             "is hereby granted", "permission to use copy modify"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
      "mozilla public license"),
+    ("agpl", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+     "gnu affero general public license"),
+    ("bsd", "BSD 3-Clause License", "bsd 3 clause"),
+    ("bsd", "BSD 2-Clause License", "bsd 2 clause"),
+    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public License",
+     "eclipse public license"),
+    ("boost", "Distributed under the Boost Software License, Version 1.0", "boost software license"),
+    ("zlib", "In no event will the authors be held liable for any damages arising from the use of this software. "
+             "Permission is granted to anyone to use this software for any purpose, including commercial applications",
+     "permission is granted to anyone to use this software"),
+    ("unlicense", "This is free and unencumbered software released into the public domain",
+     "free and unencumbered software"),
+    ("cc0", "has waived all copyright and related or neighboring rights to", "waived all copyright and related"),
+    ("cc0", "CC0 1.0 Universal", "cc0 1"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0", "cc by nc"),
+    ("cc-by-nc", "Creative Commons Attribution-NonCommercial", "creative commons attribution noncommercial"),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0", "cc by sa"),
+    ("cc-by-sa", "Creative Commons Attribution-ShareAlike", "creative commons attribution sharealike"),
+    ("cc-by-nd", "Licensed under CC BY-ND 4.0", "cc by nd"),
+    ("cc-by-nd", "Creative Commons Attribution-NoDerivatives", "creative commons attribution noderivatives"),
     ("cc-by", "Licensed under CC BY 4.0", "cc by 4"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License",
-     "creative commons attribution 4"),
+    # The plain licence is told from its stricter kinds by the version that follows its name.
+    *[("cc-by", f"{name} {version}", f"{name} {version}".lower())
+      for name in ("CC BY", "Creative Commons Attribution") for version in ("1.0", "2.0", "2.5", "3.0", "4.0")],
 ]
 MIN_SHARE = 0.6  # of a template's weight at one relative position
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
