@@ -78,3 +78,12 @@ def test_weekly_backtest_of_popularity(spark, sf001):
     assert {r.week: (r.n_users, r.n_discoveries, r.recall) for r in found if r.model == "popularity"} == expected
     mean = {name: np.mean([r.recall for r in found if r.model == name]) for name in ("popularity", "factor_model")}
     assert mean["factor_model"] > mean["popularity"]
+
+
+def test_shared_listeners_are_moved_as_lists(spark, sf0001, monkeypatch):
+    """Few pairs at a time, and audiences in slices, give the same lists; no plan has a row for each pair."""
+    monkeypatch.setattr(audiences, "PAIRS", 500)
+    monkeypatch.setattr(audiences, "AUDIENCE", 2)
+    similar = D.similar_artists(spark, sf0001)
+    assert assert_same(similar, sf0001, D.SIMILAR_ARTISTS_SQL) > 0
+    assert "explode(others" not in similar._jdf.queryExecution().toString()
