@@ -6,7 +6,9 @@ import random
 import unicodedata
 
 import pytest
+from pyspark.sql import functions as F
 
+from encore.operators import near_names as near_names_module
 from encore.operators.near_names import near_names
 from encore.plans.prepare import near_artist_names
 
@@ -51,3 +53,20 @@ def test_misspelt_names(spark):
 
 def test_no_names(spark):
     assert near_names(spark.createDataFrame([], "n string"), "n").count() == 0
+
+
+def test_an_edit_changes_few_marks(spark):
+    rng = random.Random(5)
+    rows = []
+    for _ in range(300):
+        name = "".join(rng.choice("abcdefgh ü漢") for _ in range(rng.randint(5, 30)))
+        at = rng.randrange(len(name))
+        rows.append((name, name[:at] + rng.choice(["", "x", "xy", name[at] + "z"]) + name[at + 1:]))
+    table = spark.createDataFrame(rows, "a string, b string").withColumn("edits", F.levenshtein("a", "b"))
+    for size, changed in near_names_module._MARKS.values():
+        for side in "ab":
+            table = (table.withColumn("name", F.col(side)).withColumn("n_letters", F.length(side))
+                     .withColumn(f"bits_{side}", near_names_module._bits(size)))
+        differing = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
+        assert table.where(differing > changed * F.col("edits")).count() == 0
+        assert table.where(differing > 0).count() > 0
