@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from encore.operators import top_lists
@@ -50,3 +51,12 @@ def test_no_items_and_no_keys(spark):
     some = spark.createDataFrame([(1, [1.0])], KEYS)
     assert top_lists.best_items(some, spark.createDataFrame([], ITEMS), 3).count() == 0
     assert top_lists.best_items(some.where("false"), spark.createDataFrame([(1, [1.0])], ITEMS), 3).count() == 0
+
+
+def test_a_full_list_takes_only_what_reaches_its_last_score():
+    keys = pa.table({"user_id": [1, 2], "features": [[1.0], [1.0]], "last": pa.array([7.0, None], pa.float64()),
+                     "seen": pa.array([None, [8]], pa.list_(pa.int32()))})
+    items = pa.table({"artist_id": list(range(10)), "features": [[float(i)] for i in range(10)], "place": list(range(10))})
+    found = top_lists._best_of_block(keys, items, 5).to_pylist()
+    assert [r["artist_id"] for r in found if r["user_id"] == 1] == [9, 8, 7]
+    assert [r["artist_id"] for r in found if r["user_id"] == 2] == [9, 7, 6, 5, 4]
