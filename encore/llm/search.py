@@ -2,15 +2,14 @@
 
 Documents are searched in shards, one per batch of rows that a task reads. A
 shard's inverted index holds the terms of the queries, with each posting's
-score. A query adds up its rare terms for all documents at once. Its common
-terms have the long posting lists and add little each. For them the shard's
-documents are cut into blocks, and each term's highest score in each block is
-kept (block-max WAND; Ding and Suel, "Faster Top-k Document Retrieval Using
-Block-Max Indexes", 2011). Blocks are visited from the highest bound down until
-a bound is below the k-th best score. In a block, a term is added only for
-documents that can still reach that score with the block's highest scores of all
-terms to come. Scores use document counts and lengths of the whole table, so
-the shards' top k merge into the exact top k.
+score. A query adds up the postings of its rare terms. Common terms have the long
+posting lists, so the shard also holds them as a matrix of terms and documents:
+one product in single precision gives what they add to every document, for many
+queries at a time. These estimates lie within a known margin of the scores. The
+documents are cut into blocks, visited from the highest estimate down until a
+block's best is below the k-th best score, and only documents that may still
+reach the list are scored in full. Scores use document counts and lengths of the
+whole table, so the shards' top k merge into the exact top k.
 
 Queries go to the executors in blocks of bounded size; each block is one pass.
 """
@@ -21,6 +20,7 @@ import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +35,9 @@ TOP = 10
 K1, B = 1.2, 0.75
 BLOCK_WORDS = 4_000_000  # distinct words of all queries in one pass
 COMMON = 0.1  # share of the documents that hold a common term
-BLOCK_DOCS = 64  # documents that share a bound
+BLOCK_DOCS = 64  # documents that are visited together
 FIRST_BLOCKS = 16  # blocks of the first visit; each later one takes twice as many
-STEP = 8  # common terms added between two looks at which documents are left
-_SLACK = 1 + 1e-9  # bounds are sums in another order than scores
+AT_ONCE = 256  # queries whose common terms are estimated at a time
 _TERM = re.compile(r"[^\W_]+")
 _NONE = np.iinfo(np.int64).max
 
@@ -87,18 +86,18 @@ class Shard:
     """
 
     def __init__(self, texts: list[str], numbers: dict[str, int], rarity: np.ndarray, common: int, mean_length: float):
-        term, tf, held, lengths = array("i"), array("i"), [], []
+        term, tf, sizes, lengths = array("i"), array("i"), [], []
         for text in texts:
             words = terms_of(text)
             times = Counter(words)
-            known = times.keys() & numbers.keys()
-            term.extend(map(numbers.__getitem__, known))
-            tf.extend(map(times.__getitem__, known))
-            held.append(len(known))
+            term.extend(map(numbers.get, times, repeat(-1)))
+            tf.extend(times.values())
+            sizes.append(len(times))
             lengths.append(len(words))
-        terms, times = np.array(term, np.int32), np.array(tf, np.float64)
+        known = np.array(term, np.int32) >= 0
+        terms, times = np.array(term, np.int32)[known], np.array(tf, np.float64)[known]
         norm = K1 * (1 - B + B * np.array(lengths, np.float64) / mean_length)
-        docs = np.repeat(np.arange(len(texts)), held)
+        docs = np.repeat(np.arange(len(texts)), sizes)[known]
         self.fill(len(texts), terms, docs, rarity[terms] * times * (K1 + 1) / (times + norm[docs]), len(rarity), common)
 
     def fill(self, n_docs: int, terms: np.ndarray, docs: np.ndarray, scores: np.ndarray, n_terms: int, common: int) -> None:
@@ -110,50 +109,56 @@ class Shard:
         self.rows = np.zeros((n_terms - common, n_docs))  # common terms: a score for every document
         often = terms >= common
         self.rows[terms[often] - common, docs[often]] = scores[often]
-        if n_docs:
-            self.highest = np.maximum.reduceat(self.rows, np.arange(0, n_docs, BLOCK_DOCS), axis=1)
-
-    def top_documents(self, terms: np.ndarray, k: int, least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        self.rough = self.rows.astype(np.float32)
+        # A sum of m positive numbers is off by at most m roundings.
+        self.margin = 1 + 2 * (len(self.rows) + 2) * float(np.finfo(np.float32).eps)
+
+    def estimates(self, queries: list[np.ndarray]) -> np.ndarray:
+        """What the common terms of each query add to every document, within ``margin``."""
+        asked = np.zeros((len(queries), len(self.rows)), np.float32)
+        for row, terms in zip(asked, queries, strict=True):
+            row[terms[np.searchsorted(terms, self.common):] - self.common] = 1
+        return asked @ self.rough
+
+    def top_documents(self, terms: np.ndarray, k: int, least: float = 0.0,
+                      estimate: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Documents and their scores: all that are among the k best, and no score below ``least``.
 
-        ``terms`` are in ascending order. Documents that tie with the k-th are all returned.
+        ``terms`` are in ascending order, and ``estimate`` is their row of ``estimates``, if known.
+        Documents that tie with the k-th are all returned.
         """
         split = np.searchsorted(terms, self.common)
-        spans = [(i, j) for i, j in zip(self.first[terms[:split]].tolist(), self.first[terms[:split] + 1].tolist(), strict=True)
-                 if i < j]
-        total = np.zeros(self.n_docs)
-        if spans:
-            total = np.bincount(np.concatenate([self.docs[i:j] for i, j in spans]),
-                                np.concatenate([self.scores[i:j] for i, j in spans]), self.n_docs)
-        rest = terms[split:] - self.common
-        to_come = np.zeros((len(rest) + 1, self.highest.shape[1]))  # by block, after each common term
-        to_come[:-1] = np.cumsum(self.highest[rest][::-1], axis=0)[::-1]
-        bound = (np.maximum.reduceat(total, np.arange(0, self.n_docs, BLOCK_DOCS)) + to_come[0]) * _SLACK
-        order, found, scores = np.argsort(-bound), np.zeros(0, np.int64), np.zeros(0)
+        total = self.add_rare(terms[:split])
+        bound = (total + (self.estimates([terms])[0] if estimate is None else estimate)) * self.margin
+        best = np.maximum.reduceat(bound, np.arange(0, self.n_docs, BLOCK_DOCS))
+        order, found, scores = np.argsort(-best), np.zeros(0, np.int64), np.zeros(0)
         at, more = 0, FIRST_BLOCKS
-        while at < len(order) and bound[order[at]] >= least:
-            blocks = order[at:at + more]
-            docs = (blocks[bound[blocks] >= least, None] * BLOCK_DOCS + np.arange(BLOCK_DOCS)).ravel()
-            docs, so_far = self.add_common(docs[docs < self.n_docs], total, rest, to_come, k, least)
-            found, scores = np.concatenate((found, docs)), np.concatenate((scores, so_far))
+        while at < len(order) and best[order[at]] >= least:
+            docs = (order[at:at + more, None] * BLOCK_DOCS + np.arange(BLOCK_DOCS)).ravel()
+            docs = docs[docs < self.n_docs]
+            if len(docs) > k:  # k documents score at least this
+                least = max(least, np.partition(bound[docs], -k)[-k] / self.margin ** 2)
+            docs = docs[bound[docs] >= least]
+            found = np.concatenate((found, docs))
+            scores = np.concatenate((scores, self.add_common(docs, total, terms[split:] - self.common)))
             if len(scores) > k:
                 least = max(least, np.partition(scores, -k)[-k])
             at, more = at + more, 2 * more
         kept = (scores > 0) & (scores >= least)
         return found[kept], scores[kept]
 
-    def add_common(self, docs: np.ndarray, total: np.ndarray, rest: np.ndarray, to_come: np.ndarray, k: int,
-                   least: float) -> tuple[np.ndarray, np.ndarray]:
-        """Full scores of the documents that may reach the k best among ``docs``, and ``least``."""
-        total, block = total[docs], docs // BLOCK_DOCS
-        for at in range(0, len(rest) + STEP, STEP):
-            if len(total) > k:
-                least = max(least, np.partition(total, -k)[-k])
-            able = (total + to_come[min(at, len(rest)), block]) * _SLACK >= least
-            docs, total, block = docs[able], total[able], block[able]
-            for row in rest[at:at + STEP]:
-                total += self.rows[row][docs]
-        return docs, total
+    def add_rare(self, terms: np.ndarray) -> np.ndarray:
+        """What rare terms add to every document."""
+        first, sizes = self.first[terms], self.first[terms + 1] - self.first[terms]
+        ends = np.cumsum(sizes)
+        if not len(ends) or not ends[-1]:
+            return np.zeros(self.n_docs)
+        postings = np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1])
+        return np.bincount(self.docs[postings], self.scores[postings], self.n_docs)
+
+    def add_common(self, docs: np.ndarray, total: np.ndarray, rest: np.ndarray) -> np.ndarray:
+        """Full scores of ``docs``: ``total`` and what the common terms ``rest`` add, one after the other."""
+        return np.cumsum(np.vstack((total[docs], self.rows[rest[:, None], docs])), axis=0)[-1]
 
 
 def _search_shards(block: Broadcast, n_docs: int, mean_length: float, k: int):
@@ -163,6 +168,7 @@ def _search_shards(block: Broadcast, n_docs: int, mean_length: float, k: int):
         queries, ends, terms, numbers, counts = block.value
         rarity = np.log(1 + (n_docs - counts + 0.5) / (counts + 0.5))
         common = int(np.searchsorted(counts, COMMON * n_docs))
+        asked = np.split(terms, ends[:-1])
         best, score = np.full((len(queries), k), _NONE), np.zeros((len(queries), k))
         for batch in batches:
             rows = [(i.as_py(), text.as_py() or "") for i, text in zip(*batch.columns, strict=True) if i.is_valid]
@@ -170,8 +176,10 @@ def _search_shards(block: Broadcast, n_docs: int, mean_length: float, k: int):
                 continue
             ids = np.array([i for i, _ in rows], np.int64)
             shard = Shard([text for _, text in rows], numbers, rarity, common, mean_length)
-            for query, (i, j) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)):
-                docs, scores = shard.top_documents(terms[i:j], k, score[query, -1])
+            for query in range(len(queries)):
+                if query % AT_ONCE == 0:
+                    estimates = shard.estimates(asked[query:query + AT_ONCE])
+                docs, scores = shard.top_documents(asked[query], k, score[query, -1], estimates[query % AT_ONCE])
                 if len(docs):
                     docs, scores = np.concatenate((best[query], ids[docs])), np.concatenate((score[query], scores))
                     order = np.lexsort((docs, -scores))[:k]

@@ -226,6 +226,20 @@ def test_blocks_below_the_list_are_not_visited(monkeypatch):
     assert visited == [search.BLOCK_DOCS]
 
 
+def test_estimates_leave_few_documents_to_score_in_full(monkeypatch):
+    rng = np.random.default_rng(16)
+    shard, scored = search.Shard([], {}, np.zeros(0), 0, 1.0), []
+    scores = rng.random((40, 6400))
+    shard.fill(6400, np.repeat(np.arange(40), 6400), np.tile(np.arange(6400), 40), scores.ravel(), 40, 10)
+    add = shard.add_common
+    monkeypatch.setattr(shard, "add_common", lambda docs, *rest: scored.append(len(docs)) or add(docs, *rest))
+    queries = [np.flatnonzero(rng.random(40) < 0.7) for _ in range(20)]
+    for terms, estimate in zip(queries, shard.estimates(queries), strict=True):
+        found, _ = shard.top_documents(terms, 10, estimate=estimate)
+        assert set(found) == set(np.argsort(-scores[terms].sum(axis=0))[:10])
+    assert sum(scored) <= 20 * 12
+
+
 def test_search_in_several_passes(spark):
     rng = random.Random(15)
     docs = table(spark, [prose(rng, 60) for _ in range(80)])
