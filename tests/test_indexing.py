@@ -114,3 +114,12 @@ def test_negatives_with_hot_listeners_keep_counts(spark, sf001, monkeypatch):
     monkeypatch.setattr(indexing, "MAX_RANGES", 32)
     hot = sorted(tuple(r) for r in B.negative_samples(spark, sf001).collect())
     assert hot == plain
+
+
+def test_a_known_bound_saves_the_search_for_hot_groups(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, s, 1) for s in range(9)] + [(2, 5, 1)], "k int, s int, v int")
+    assert indexing._split_hot_groups(rows, "k", F.col("s"), at_most=10) == (rows, None)
+    monkeypatch.setattr(indexing, "HOT_GROUP_ROWS", 5)
+    found = indexing.running_total_within_groups(rows, "k", "s", "v", at_most=10)
+    assert indexing._split_hot_groups(rows, "k", F.col("s"), at_most=10)[1].count() == 9
+    assert sorted(r.below for r in found.collect()) == [0, 0, *range(1, 9)]
